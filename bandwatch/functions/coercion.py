@@ -34,7 +34,8 @@ def round_cents(value: Column) -> Column:
 
 def cents_overflow(value: Column) -> Column:
     """True when the rounded value does not fit DECIMAL(18,2)."""
-    return F.abs(round_cents(value)) >= F.lit(CENTS_LIMIT).cast("decimal(38,0)")
+    # A narrow literal type keeps the comparison exact at two places.
+    return F.abs(round_cents(value)) >= F.lit(CENTS_LIMIT).cast("decimal(17,0)")
 
 
 def to_cents(value: Column) -> Column:
