@@ -51,12 +51,21 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of its Hadoop file system (any scheme)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition_column: str) -> None:
     """Create an empty partitioned Parquet table at ``path`` if absent.
 
-    Appending no rows leaves an existing table untouched.
+    An existing table is left untouched.
     """
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_column).parquet(path)
+    if not path_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_column).parquet(path)
 
 
 def partition_path(table: str, column: str, value: dt.date) -> str:
@@ -73,6 +82,11 @@ def overwrite_partitions(
     there disappear too. Partitions not listed are never touched.
     """
     spark = df.sparkSession
+    if present is None and len(values) == 1:
+        # One partition: overwrite its folder directly, rows or none.
+        only = df.filter(df[column] == values[0]).drop(column)
+        only.write.mode("overwrite").parquet(partition_path(table, column, values[0]))
+        return
     if present is None:
         present = [r[0] for r in df.select(column).distinct().collect()]
     present_set = set(present)
