@@ -54,6 +54,11 @@ def _history(spark: SparkSession, tables: str) -> DataFrame:
     return read_snapshots(spark, table_path(tables, HISTORY))
 
 
+def _spread_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """All landed rows (copies included), spread for decoding."""
+    return page_source.spread_pages(_pages(spark, tables))
+
+
 def _rules(spark: SparkSession, tables: str) -> DataFrame:
     return read_alert_rules(spark, table_path(tables, ALERT_RULES))
 
@@ -163,11 +168,11 @@ def rule_problems(spark: SparkSession, tables: str) -> DataFrame:
 # Landed pages and decoded quotes.
 
 def page_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    return page_source.page_rejects(_pages(spark, tables))
+    return page_source.page_rejects(_spread_pages(spark, tables))
 
 
 def status_code_counts(spark: SparkSession, tables: str) -> DataFrame:
-    return page_source.status_code_counts(_pages(spark, tables))
+    return page_source.status_code_counts(_spread_pages(spark, tables))
 
 
 def late_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -196,12 +201,12 @@ def latest_per_key(spark: SparkSession, tables: str) -> DataFrame:
 
 def ticker_collisions(spark: SparkSession, tables: str) -> DataFrame:
     # Copies of a page cannot change a distinct count: no de-duplication needed.
-    records = page_source.records_to_rows(_pages(spark, tables))
+    records = page_source.records_to_rows(_spread_pages(spark, tables))
     return audits.ticker_collisions(records)
 
 
 def approx_distinct_symbols(spark: SparkSession, tables: str) -> DataFrame:
-    records = page_source.records_to_rows(_pages(spark, tables))
+    records = page_source.records_to_rows(_spread_pages(spark, tables))
     return audits.approx_distinct_symbols(conform_quotes(records))
 
 

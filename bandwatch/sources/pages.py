@@ -20,13 +20,36 @@ from bandwatch.schemas import MEASURES, USED_QUOTE_KEYS
 MAX_BROADCAST_COPIES = 1_000_000
 
 
-def distinct_pages(pages: DataFrame, max_broadcast_copies: int = MAX_BROADCAST_COPIES) -> DataFrame:
-    """Each fetch_seq once. Copies of a page are identical, so any one is kept.
+def spread_pages(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Hash-distribute pages by fetch_seq when the scan gives too few tasks.
+
+    Decoding JSON bodies is the CPU-heavy step. A scan of many files already
+    has many partitions and is returned unchanged; a scan of a few large row
+    groups would decode on a few cores only, so it is spread over the
+    session's parallelism first. Hashing on fetch_seq is deterministic (a
+    recomputed task routes rows the same way) and puts copies of a page in
+    one partition. Meant for page scans (optionally filtered): asking a plan
+    with exchanges for its partition count would run them.
+    """
+    target = min_partitions or pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= target:
+        return pages
+    return pages.repartition(target, "fetch_seq")
 
-    Only the fetch_seq column is shuffled to find the copies. When the copied
-    keys are few (checked by count), pages that landed once pass through
-    without moving their bodies and only the copies are de-duplicated.
+
+def distinct_pages(pages: DataFrame, max_broadcast_copies: int = MAX_BROADCAST_COPIES) -> DataFrame:
+    """Each fetch_seq once, spread for decoding. Copies of a page are
+    identical, so any one is kept.
+
+    When the pages had to be spread anyway, copies already share a partition
+    and are dropped without another shuffle. Otherwise only the fetch_seq
+    column is shuffled to find the copies; when they are few (checked by
+    count), pages that landed once pass through without moving their bodies
+    and only the copies are de-duplicated.
     """
+    spread = spread_pages(pages)
+    if spread is not pages:
+        return spread.dropDuplicates(["fetch_seq"])
     copied = (
         pages.groupBy("fetch_seq").count().filter(F.col("count") > 1).select("fetch_seq")
     )
