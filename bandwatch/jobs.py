@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandwatch.operators import audits, evaluate as ev, merge, ranking
+from bandwatch.operators import audits, evaluate as ev, merge, ranking, trends
 from bandwatch.operators.conform import daily_key, quote_rejects as reject_quotes
 from bandwatch.operators.conform import stage_batch as conform_quotes
 from bandwatch.operators.conform import with_reject_reason
@@ -155,6 +155,14 @@ def top_per_day(spark: SparkSession, tables: str) -> DataFrame:
     return ranking.top_per_day(_history(spark, tables), 10)
 
 
+def top_ten_turnover(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.top_ten_turnover(_history(spark, tables), 10)
+
+
+def breach_streaks(spark: SparkSession, tables: str) -> DataFrame:
+    return trends.breach_streaks(evaluate_snapshots(spark, tables))
+
+
 # Rules.
 
 def read_rules(spark: SparkSession, tables: str) -> DataFrame:
