@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bandwatch.functions.coercion import round_cents
-from bandwatch.functions.text import fold_ticker
+from bandwatch.functions.text import fold_ticker, key_date
 from bandwatch.schemas import SNAPSHOT_COLUMNS
 
 PCT = "price_change_percentage_24h"
@@ -40,8 +40,7 @@ def stale_quotes(snapshots: DataFrame) -> DataFrame:
 
 def key_date_mismatch(snapshots: DataFrame) -> DataFrame:
     """Rows whose daily key names another date than their load date."""
-    tail = F.substring_index("id", "_", -1)
-    id_date = F.when(tail.rlike(r"^\d{4}-\d{2}-\d{2}$"), tail.try_cast("date"))
+    id_date = key_date(F.col("id"))
     return (
         snapshots.select("id", "inserted_at", id_date.alias("id_date"))
         .filter(F.col("id_date").isNull() | (F.col("id_date") != F.col("inserted_at")))

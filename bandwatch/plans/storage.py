@@ -18,6 +18,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from bandwatch.functions.text import key_date
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -68,6 +70,43 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
         spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_column).parquet(path)
 
 
+# Cross-date keys of a snapshot table: (date named by the key, load date)
+# pairs where the two differ. Kept beside the data; Spark's readers skip
+# folders whose name starts with '_'.
+KEY_INDEX = "_cross_date_keys"
+KEY_INDEX_SCHEMA = T.StructType(
+    [T.StructField("id_date", T.DateType()), T.StructField("inserted_at", T.DateType())]
+)
+
+
+def cross_date_keys(spark: SparkSession, table: str, snapshots: DataFrame) -> DataFrame:
+    """Pairs (id_date, inserted_at) of rows filed under another date than
+    their key names.
+
+    A batch for date D can only replace rows in partition D or in partitions
+    listed here for D, so a load reads those partitions instead of the whole
+    table. The pairs are found by one scan of ``id, inserted_at`` the first
+    time and kept: the load jobs only write rows whose key names their own
+    load date, so they never add a pair, and a pair that no longer has rows
+    only costs one partition read. After rows are written by other means,
+    ``refresh_cross_date_keys`` rebuilds the list.
+    """
+    path = f"{table.rstrip('/')}/{KEY_INDEX}"
+    if not path_exists(spark, path):
+        refresh_cross_date_keys(spark, table, snapshots)
+    return spark.read.schema(KEY_INDEX_SCHEMA).parquet(path)
+
+
+def refresh_cross_date_keys(spark: SparkSession, table: str, snapshots: DataFrame) -> None:
+    """Rebuild the cross-date key list of ``table`` from its rows."""
+    pairs = (
+        snapshots.select(key_date(snapshots["id"]).alias("id_date"), "inserted_at")
+        .filter("id_date IS NOT NULL AND id_date <> inserted_at")
+        .distinct()
+    )
+    pairs.coalesce(1).write.mode("overwrite").parquet(f"{table.rstrip('/')}/{KEY_INDEX}")
+
+
 def partition_path(table: str, column: str, value: dt.date) -> str:
     return f"{table.rstrip('/')}/{column}={value.isoformat()}"
 
