@@ -28,7 +28,7 @@ from bandwatch.operators.conform import stage_batch as conform_quotes
 from bandwatch.operators.conform import with_reject_reason
 from bandwatch.operators.dedup import latest_per_key as last_fetch_wins
 from bandwatch.plans import alerting, load
-from bandwatch.plans.storage import new_work_dir
+from bandwatch.plans.storage import materialize, new_work_dir
 from bandwatch.sources import pages as page_source
 from bandwatch.sources import rules as rule_source
 from bandwatch.sources.tables import (
@@ -237,8 +237,9 @@ def stale_page_quotes(spark: SparkSession, tables: str, max_age_minutes: int = S
 # Upsert halves for one run date, computed without writing.
 
 def _batch_for(spark: SparkSession, pages: DataFrame, run_date: dt.date) -> DataFrame:
+    """The day's batch, checkpointed: both upsert halves read it twice."""
     outcomes = load.page_outcomes(pages.filter(F.col("run_date") == F.lit(run_date)))
-    return load.daily_batch(outcomes)
+    return materialize(load.daily_batch(outcomes))
 
 
 def update_matched(spark: SparkSession, tables: str, run_date: dt.date | None = None) -> DataFrame:

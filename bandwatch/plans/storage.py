@@ -47,6 +47,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/bandwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint of ``df`` into the shared checkpoint folder, for a
+    result read several times by one plan (never a local checkpoint, which a
+    lost executor would take with it)."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and return the written copy."""
     df.write.mode("overwrite").parquet(path)
