@@ -51,7 +51,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` into the shared checkpoint folder, for a
     result read several times by one plan (never a local checkpoint, which a
     lost executor would take with it)."""
-    work_root(df.sparkSession)
+    root = work_root(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if context._jsc.sc().getCheckpointDir().isEmpty():
+        context.setCheckpointDir(f"{root}/bandwatch/checkpoints")
     return df.checkpoint(eager=True)
 
 
