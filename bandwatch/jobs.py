@@ -69,7 +69,7 @@ def _records(spark: SparkSession, tables: str, carry: tuple[str, ...] = ()) -> D
 
 
 def latest_load_date(snapshots: DataFrame) -> Column:
-    """The latest stored inserted_at, as a scalar subquery (no driver round trip)."""
+    """The latest stored inserted_at, as a scalar subquery evaluated inside the plan."""
     return snapshots.select(F.max("inserted_at")).scalar()
 
 
