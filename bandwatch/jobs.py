@@ -237,9 +237,9 @@ def stale_page_quotes(spark: SparkSession, tables: str, max_age_minutes: int = S
 # Upsert halves for one run date, computed without writing.
 
 def _batch_for(spark: SparkSession, pages: DataFrame, run_date: dt.date) -> DataFrame:
-    """The day's batch, checkpointed: both upsert halves read it twice."""
+    """The day's batch, written once: both upsert halves read it twice."""
     outcomes = load.page_outcomes(pages.filter(F.col("run_date") == F.lit(run_date)))
-    return materialize(load.daily_batch(outcomes))
+    return materialize(load.daily_batch(outcomes), "batch")
 
 
 def update_matched(spark: SparkSession, tables: str, run_date: dt.date | None = None) -> DataFrame:

@@ -47,15 +47,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/bandwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint of ``df`` into the shared checkpoint folder, for a
-    result read several times by one plan (never a local checkpoint, which a
-    lost executor would take with it)."""
-    root = work_root(df.sparkSession)
-    context = df.sparkSession.sparkContext
-    if context._jsc.sc().getCheckpointDir().isEmpty():
-        context.setCheckpointDir(f"{root}/bandwatch/checkpoints")
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint folder
+    and return the written copy, for a result one plan reads several times.
+
+    One pass: a reliable checkpoint of an uncached plan would compute it
+    twice, and a local checkpoint would be lost with its executor.
+    """
+    return stage(df, new_work_dir(df.sparkSession, name))
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
