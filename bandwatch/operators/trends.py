@@ -2,8 +2,8 @@
 
 Both work on one row per ticker and load date at most, so any per-ticker
 window holds at most one row per day, however popular the ticker is. The
-list of stored load dates is small (one row per calendar day) and is the
-only input ordered in a single partition.
+list of load dates is small (one row per calendar day): it is the only input
+ordered in a single partition, and the only one broadcast.
 """
 
 from __future__ import annotations
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from bandwatch.operators.ranking import top_per_day
 
 
-def _day_links(snapshots: DataFrame) -> DataFrame:
-    """Each stored load date with the previous and next stored load date."""
-    days = snapshots.select("inserted_at").distinct()
+def _day_links(days: DataFrame) -> DataFrame:
+    """Each load date with the previous and next load date of ``days``."""
     w = Window.orderBy("inserted_at")
     return days.select(
         "inserted_at",
@@ -27,21 +26,33 @@ def _day_links(snapshots: DataFrame) -> DataFrame:
 
 def top_ten_turnover(snapshots: DataFrame, n: int = 10) -> DataFrame:
     """Tickers that entered or left the daily top n between consecutive load
-    dates. inserted_at is the later date; previous_date the earlier one."""
-    top = top_per_day(snapshots, n).filter(F.col("symbol").isNotNull()).select("inserted_at", "symbol").distinct()
-    links = _day_links(snapshots)
-    cur = top.join(links, "inserted_at").filter(F.col("previous_date").isNotNull())
-    earlier = top.select(F.col("inserted_at").alias("previous_date"), "symbol")
-    entered = cur.join(earlier, ["previous_date", "symbol"], "left_anti").select(
-        "inserted_at", "symbol", F.lit("entered").alias("change"), "previous_date"
+    dates. inserted_at is the later date; previous_date the earlier one.
+
+    The history is ranked once. Every stored date has a first-ranked row, so
+    the dates come from the ranked rows too. Each top row votes "here" for
+    its own date and "before" for the next date; a ticker here but not
+    before entered, before but not here left. No self-join, so the ranked
+    rows are computed once.
+    """
+    ranked = top_per_day(snapshots, n).select("inserted_at", "symbol")
+    links = F.broadcast(_day_links(ranked.select("inserted_at").distinct()))
+    top = ranked.filter(F.col("symbol").isNotNull()).distinct().join(links, "inserted_at")
+    here = top.select(F.col("inserted_at").alias("day"), "symbol", F.lit(1).alias("_here"), F.lit(0).alias("_before"))
+    before = top.filter(F.col("next_date").isNotNull()).select(
+        F.col("next_date").alias("day"), "symbol", F.lit(0).alias("_here"), F.lit(1).alias("_before")
+    )
+    votes = here.unionByName(before).groupBy("day", "symbol").agg(
+        F.max("_here").alias("_here"), F.max("_before").alias("_before")
+    )
+    change = (
+        F.when((F.col("_here") == 1) & (F.col("_before") == 0), F.lit("entered"))
+        .when((F.col("_here") == 0) & (F.col("_before") == 1), F.lit("left"))
     )
-    prev = top.join(links, "inserted_at").filter(F.col("next_date").isNotNull())
-    later = top.select(F.col("inserted_at").alias("next_date"), "symbol")
-    left = prev.join(later, ["next_date", "symbol"], "left_anti").select(
-        F.col("next_date").alias("inserted_at"), "symbol", F.lit("left").alias("change"),
-        F.col("inserted_at").alias("previous_date"),
+    return (
+        votes.join(links.withColumnRenamed("inserted_at", "day"), "day")
+        .filter(change.isNotNull() & F.col("previous_date").isNotNull())
+        .select(F.col("day").alias("inserted_at"), "symbol", change.alias("change"), "previous_date")
     )
-    return entered.unionByName(left)
 
 
 def breach_streaks(evaluations: DataFrame) -> DataFrame:
