@@ -48,9 +48,5 @@ def is_object_array(body: Column, decoded: Column) -> Column:
     )
 
 
-def variant_type(value: Column) -> Column:
-    return F.schema_of_variant(value)
-
-
 def is_numeric_variant_type(type_name: Column) -> Column:
     return type_name.isin(*_NUMERIC_VARIANT_TYPES) | type_name.startswith("DECIMAL")

@@ -22,7 +22,7 @@ from bandwatch.functions.coercion import (
     to_int,
     whole_overflow,
 )
-from bandwatch.schemas import SNAPSHOT_COLUMNS, TWO_PLACE_MEASURES
+from bandwatch.schemas import TWO_PLACE_MEASURES
 
 SYMBOL_WIDTH = 10
 NAME_WIDTH = 50
@@ -76,7 +76,7 @@ def quote_rejects(records: DataFrame) -> DataFrame:
 def conform(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Snapshot columns plus fetch_seq, pos and coin_id for valid rows only.
 
-    Expects rows already filtered to valid ones, or uses stage_batch.
+    Expects rows already filtered to valid ones (see stage_batch).
     """
     cols = [
         daily_key(F.col("symbol"), F.col("run_date")).alias("id"),
@@ -104,18 +104,3 @@ def stage_batch(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Conform every valid decoded quote; repeats are kept."""
     valid = with_reject_reason(records).filter(F.col("reason").isNull())
     return conform(valid, carry)
-
-
-def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(staged rows, rejects) from one shared reason column."""
-    checked = with_reject_reason(records)
-    staged = conform(checked.filter(F.col("reason").isNull()))
-    rejects = checked.filter(F.col("reason").isNotNull()).select(
-        "run_date", "fetch_seq", "pos", "coin_id", "symbol", "reason"
-    )
-    return staged, rejects
-
-
-def snapshot_columns(df: DataFrame) -> DataFrame:
-    """Drop helper columns: the stored table shape."""
-    return df.select(*SNAPSHOT_COLUMNS)
