@@ -128,3 +128,13 @@ def test_key_census_counts_nulls(spark):
     body = '[{"id": "a", "roi": null, "extra": 1}, {"id": null, "roi": {"t": 1}}]'
     rows = {r.json_key: (r.objects, r.nulls, r.used) for r in payload_key_census(pages_df(spark, [page_row(1, D, body=body)])).collect()}
     assert rows == {"id": (2, 1, True), "roi": (2, 1, False), "extra": (1, 0, False)}
+
+
+def test_mistyped_field_keeps_the_page(spark):
+    body = ('[{"id": "a", "symbol": "abc", "current_price": true, "market_cap": [1, 2],'
+            ' "total_volume": {"usd": 1}, "high_24h": 2.5, "last_updated": "2024-03-05T10:00:00Z"}]')
+    pages = pages_df(spark, [page_row(1, D, body=body)])
+    assert page_rejects(pages).count() == 0
+    (row,) = records_to_rows(pages).collect()
+    assert row.current_price is None and row.market_cap is None and row.total_volume is None
+    assert row.symbol == "abc" and row.last_updated == "2024-03-05T10:00:00Z"
