@@ -207,6 +207,11 @@ def latest_per_key(spark: SparkSession, tables: str) -> DataFrame:
     return last_fetch_wins(conform_quotes(_records(spark, tables)))
 
 
+def page_order_breaks(spark: SparkSession, tables: str) -> DataFrame:
+    pages = page_source.distinct_pages(_pages(spark, tables))
+    return ranking.page_order_breaks(page_source.gate(pages))
+
+
 def ticker_collisions(spark: SparkSession, tables: str) -> DataFrame:
     # Copies of a page cannot change a distinct count: no de-duplication needed.
     records = page_source.records_to_rows(_spread_pages(spark, tables))
