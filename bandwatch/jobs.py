@@ -10,9 +10,10 @@ date, a page size) are taken from the data when not given:
   overlap the stored history;
 * the daily chain jobs use the latest landed run date.
 
-Jobs that write (alert pass, strict load check, day rebuild) write into a
-fresh folder under the session's shared checkpoint folder and return what
-they wrote, read back.
+Jobs that write (alert pass, day rebuild) write into a fresh folder under
+the session's shared checkpoint folder and return what they wrote, read
+back. The upsert reports write the day's batch there once, as they read it
+twice.
 """
 
 from __future__ import annotations
