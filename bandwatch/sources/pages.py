@@ -142,12 +142,15 @@ def payload_key_census(pages: DataFrame) -> DataFrame:
 
 def status_code_counts(pages: DataFrame) -> DataFrame:
     """Per load date and HTTP status: distinct pages, landed rows and pages
-    that passed the gate."""
-    g = gate(pages)
-    return g.groupBy("run_date", "status_code").agg(
-        F.count_distinct("fetch_seq").alias("pages"),
-        F.count(F.lit(1)).alias("landed"),
-        F.count_distinct(F.when(F.col("accepted"), F.col("fetch_seq"))).alias("accepted"),
+    that passed the gate. Pages are counted once per fetch_seq first (copies
+    collapse map-side), then per date and status."""
+    per_page = gate(pages).groupBy("run_date", "status_code", "fetch_seq").agg(
+        F.count(F.lit(1)).alias("_landed"), F.max("accepted").alias("_accepted")
+    )
+    return per_page.groupBy("run_date", "status_code").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.sum("_landed").alias("landed"),
+        F.count_if("_accepted").alias("accepted"),
     )
 
 
