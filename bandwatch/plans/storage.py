@@ -127,8 +127,9 @@ def overwrite_partitions(
     """Replace exactly the partitions ``values`` of ``table`` with ``df``.
 
     Partitions with rows are replaced in one dynamic-overwrite job; listed
-    partitions without rows are overwritten with an empty file, so stale rows
-    there disappear too. Partitions not listed are never touched.
+    partitions without rows that already exist are overwritten with an empty
+    file, so stale rows there disappear too. Partitions not listed are never
+    touched.
     """
     spark = df.sparkSession
     if present is None and len(values) == 1:
@@ -149,7 +150,7 @@ def overwrite_partitions(
         )
     empty_schema = T.StructType([f for f in df.schema.fields if f.name != column])
     for value in values:
-        if value not in present_set:
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                partition_path(table, column, value)
-            )
+        target = partition_path(table, column, value)
+        # Only an existing partition can hold stale rows to clear.
+        if value not in present_set and path_exists(spark, target):
+            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(target)
