@@ -42,6 +42,7 @@ def parser() -> argparse.ArgumentParser:
         c = sub.add_parser(name)
         for f in fields:
             c.add_argument(f"--{f}", required=True)
+        c.add_argument("--pages-format", choices=["parquet", "json"], default="parquet")
         return c
 
     c = command("ingest", "pages", "table")
@@ -75,17 +76,17 @@ def parser() -> argparse.ArgumentParser:
 def run(args: argparse.Namespace, spark: SparkSession) -> None:
     configure(spark)
     if args.command == "ingest":
-        pages = read_pages(spark, args.pages)
+        pages = read_pages(spark, args.pages, args.pages_format)
         ingest_upsert(spark, pages, args.table, args.run_date, args.mode, args.quarantine)
     elif args.command == "daily-run":
         paths = DailyPaths(args.table, args.outbox, args.audit, args.quarantine)
-        daily_run(spark, read_pages(spark, args.pages), read_alert_rules(spark, args.rules), args.run_date,
+        daily_run(spark, read_pages(spark, args.pages, args.pages_format), read_alert_rules(spark, args.rules), args.run_date,
                   args.sender, args.recipient, paths, args.mode)
     elif args.command == "backfill":
-        full_backfill(spark, read_pages(spark, args.pages), args.table, args.progress, args.quarantine,
+        full_backfill(spark, read_pages(spark, args.pages, args.pages_format), args.table, args.progress, args.quarantine,
                       args.dates_per_step)
     elif args.command == "rebuild-day":
-        rebuild_day(spark, read_pages(spark, args.pages), args.table, args.run_date)
+        rebuild_day(spark, read_pages(spark, args.pages, args.pages_format), args.table, args.run_date)
     elif args.command == "alert-pass":
         alert_pass(spark, read_snapshots(spark, args.table), read_alert_rules(spark, args.rules), args.run_date,
                    args.sender, args.recipient, args.outbox, args.audit)
@@ -97,7 +98,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             queue = AlertQueue(read_alert_rules(spark, args.rules), args.sender, args.recipient, args.outbox, args.audit)
         run_incremental_ingest(spark, args.landing, args.table, args.checkpoint, args.state,
                                quarantine_path=args.quarantine, alerts=queue, file_filter=args.file_filter,
-                               max_files_per_trigger=args.max_files_per_trigger)
+                               max_files_per_trigger=args.max_files_per_trigger, fmt=args.pages_format)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -21,9 +21,18 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Landed API responses (the market-page source)."""
-    return spark.read.schema(PAGE_SCHEMA).parquet(path)
+PAGE_FORMATS = ("parquet", "json")
+
+
+def read_pages(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Landed API responses (the market-page source).
+
+    ``fmt`` is 'parquet' or 'json' (JSON lines, one response per line with
+    the page columns as keys); the declared page schema is used either way.
+    """
+    if fmt not in PAGE_FORMATS:
+        raise ValueError(f"fmt must be one of {PAGE_FORMATS}")
+    return spark.read.schema(PAGE_SCHEMA).format(fmt).load(path)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:

@@ -138,3 +138,16 @@ def test_mistyped_field_keeps_the_page(spark):
     (row,) = records_to_rows(pages).collect()
     assert row.current_price is None and row.market_cap is None and row.total_volume is None
     assert row.symbol == "abc" and row.last_updated == "2024-03-05T10:00:00Z"
+
+
+def test_json_lines_landing_reads_like_parquet(spark, scratch, tiny_tables):
+    from bandwatch.sources.tables import read_pages
+
+    pages = read_pages(spark, f"{tiny_tables}/market_pages.parquet")
+    pages.write.json(f"{scratch}/pages-json")
+    as_json = read_pages(spark, f"{scratch}/pages-json", "json")
+    assert as_json.schema == pages.schema
+    key = ["fetch_seq", "pos"]
+    parquet_rows = sorted(tuple(r) for r in records_to_rows(distinct_pages(pages)).orderBy(key).collect())
+    json_rows = sorted(tuple(r) for r in records_to_rows(distinct_pages(as_json)).orderBy(key).collect())
+    assert parquet_rows == json_rows and len(json_rows) > 0
