@@ -26,6 +26,7 @@ from bandwatch.plans.daily import DailyPaths, daily_run, full_backfill
 from bandwatch.plans.load import StrictLoadError, ingest_upsert, rebuild_day
 from bandwatch.plans.storage import refresh_cross_date_keys
 from bandwatch.session import configure
+from bandwatch.sources.rules import read_band_documents
 from bandwatch.sources.tables import read_alert_rules, read_pages, read_snapshots
 from bandwatch.streaming.ingest import AlertQueue, run_incremental_ingest
 
@@ -43,6 +44,7 @@ def parser() -> argparse.ArgumentParser:
         for f in fields:
             c.add_argument(f"--{f}", required=True)
         c.add_argument("--pages-format", choices=["parquet", "json"], default="parquet")
+        c.add_argument("--rules-format", choices=["table", "document"], default="table")
         return c
 
     c = command("ingest", "pages", "table")
@@ -73,6 +75,13 @@ def parser() -> argparse.ArgumentParser:
     return p
 
 
+def _rules(spark: SparkSession, args: argparse.Namespace):
+    """Bands from a band table (Parquet) or from JSON band documents."""
+    if args.rules_format == "document":
+        return read_band_documents(spark, args.rules)
+    return read_alert_rules(spark, args.rules)
+
+
 def run(args: argparse.Namespace, spark: SparkSession) -> None:
     configure(spark)
     if args.command == "ingest":
@@ -80,7 +89,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         ingest_upsert(spark, pages, args.table, args.run_date, args.mode, args.quarantine)
     elif args.command == "daily-run":
         paths = DailyPaths(args.table, args.outbox, args.audit, args.quarantine)
-        daily_run(spark, read_pages(spark, args.pages, args.pages_format), read_alert_rules(spark, args.rules), args.run_date,
+        daily_run(spark, read_pages(spark, args.pages, args.pages_format), _rules(spark, args), args.run_date,
                   args.sender, args.recipient, paths, args.mode)
     elif args.command == "backfill":
         full_backfill(spark, read_pages(spark, args.pages, args.pages_format), args.table, args.progress, args.quarantine,
@@ -88,14 +97,14 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     elif args.command == "rebuild-day":
         rebuild_day(spark, read_pages(spark, args.pages, args.pages_format), args.table, args.run_date)
     elif args.command == "alert-pass":
-        alert_pass(spark, read_snapshots(spark, args.table), read_alert_rules(spark, args.rules), args.run_date,
+        alert_pass(spark, read_snapshots(spark, args.table), _rules(spark, args), args.run_date,
                    args.sender, args.recipient, args.outbox, args.audit)
     elif args.command == "refresh-keys":
         refresh_cross_date_keys(spark, args.table, read_snapshots(spark, args.table))
     elif args.command == "stream":
         queue = None
         if args.rules:
-            queue = AlertQueue(read_alert_rules(spark, args.rules), args.sender, args.recipient, args.outbox, args.audit)
+            queue = AlertQueue(_rules(spark, args), args.sender, args.recipient, args.outbox, args.audit)
         run_incremental_ingest(spark, args.landing, args.table, args.checkpoint, args.state,
                                quarantine_path=args.quarantine, alerts=queue, file_filter=args.file_filter,
                                max_files_per_trigger=args.max_files_per_trigger, fmt=args.pages_format)

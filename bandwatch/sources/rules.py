@@ -8,14 +8,34 @@ exact decimal reader, so -1.0e-01 and -0.100000 both give -0.1.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bandwatch.functions.jsontext import JSON_OPTIONS, is_numeric_variant_type
 from bandwatch.schemas import BAND_DECIMAL
 
 _BOUNDS = "struct<min: decimal(38,18), max: decimal(38,18)>"
 
+# A band document: a watch list (accepted, not used) and a ticker -> band map.
+# Each band is kept as its JSON text, so it is checked like a band table row.
+BAND_DOCUMENT_SCHEMA = T.StructType(
+    [
+        T.StructField("symbols", T.ArrayType(T.StringType())),
+        T.StructField("thresholds", T.MapType(T.StringType(), T.StringType())),
+    ]
+)
+
+
+def read_band_documents(spark: SparkSession, path: str) -> DataFrame:
+    """(symbol, band) rows from JSON band documents, one document per file.
+
+    The result has the shape of the band table, so read_rules and
+    rule_problems apply to it unchanged.
+    """
+    docs = spark.read.option("multiLine", "true").schema(BAND_DOCUMENT_SCHEMA).json(path)
+    return docs.select(F.explode("thresholds").alias("symbol", "band"))
+
 
 def band_checks(alert_rules: DataFrame) -> DataFrame:
     """symbol, band, min_pct, max_pct, problem and usable for every rule row.

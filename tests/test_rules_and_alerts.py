@@ -105,3 +105,24 @@ def test_missing_and_unused_rules(spark):
     assert missing == {"bcd": (2, D, D + dt.timedelta(days=1), True), None: (1, D, D, False)}
     unused = {r.symbol: r.usable for r in unused_rules(rules, snaps).collect()}
     assert unused == {"zzz": True, "abc ": False}
+
+
+def test_band_documents_read_like_the_band_table(spark, scratch):
+    from bandwatch.sources.rules import read_band_documents
+
+    # a made-up band document in the config-file layout
+    doc = """{
+        "symbols": ["aaa", "bbb", "ccc"],
+        "thresholds": {
+            "aaa": {"min": -0.10, "max": 0.10},
+            "bbb": {"min": -2.5e-01, "max": 5},
+            "ccc": {"min": -0.1}
+        }
+    }"""
+    with open(f"{scratch}/bands.json", "w") as fh:
+        fh.write(doc)
+    rows = read_band_documents(spark, f"{scratch}/bands.json")
+    rules = {r.symbol: (r.min_pct, r.max_pct) for r in read_rules(rows).collect()}
+    assert rules == {"aaa": (Decimal("-0.100000"), Decimal("0.100000")),
+                     "bbb": (Decimal("-0.250000"), Decimal("5.000000"))}
+    assert {r.symbol: r.problem for r in band_checks(rows).collect()}["ccc"] == "missing_bound"
