@@ -59,9 +59,6 @@ class Letters:
     first: np.ndarray
     units: np.ndarray
 
-    def key(self, unit: int) -> bytes:
-        return self.codes[self.first[unit] : self.first[unit + 1]].astype(np.uint8).tobytes()
-
 
 def letters(texts: pa.Array) -> Letters:
     """Units are words; single characters in a row, as in spaced-out words,
@@ -101,13 +98,14 @@ def unit_scores(x: Letters, table: np.ndarray, bias: float) -> np.ndarray:
 
 def _features(keys: list[bytes]) -> np.ndarray:
     """Kernel features of a few words, one row each."""
-    x = Letters(np.frombuffer(b"".join(keys), np.uint8).astype(np.int32), np.cumsum([0, *map(len, keys)]), np.array([0]))
+    x = _joined(keys)
     unit = np.repeat(np.arange(len(keys)), np.diff(x.first))
     out, norm = np.zeros((len(keys), _SIZE**3), np.float32), np.zeros(len(x.codes))
     for at, triple, weight in _triples(x):
         np.add.at(out, (unit[at], triple), weight)
         norm[at] += weight * weight
-    return out / np.sqrt(np.maximum(_per_unit(x, norm), 1e-9))[:, None].astype(np.float32)
+    out /= np.sqrt(np.maximum(_per_unit(x, norm), 1e-9))[:, None].astype(np.float32)
+    return out
 
 
 def _fit_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1.0) -> np.ndarray:
@@ -148,15 +146,12 @@ def train(texts: list[str], toxic: list[int], shares: tuple[float, float], landm
     """Fit the machine. ``shares``: rows that a clean and a toxic text of the
     sample stand for. Without both labels every text scores 0."""
     y = np.array(toxic, bool)
-    if not y.any() or y.all():
+    if not y.any() or y.all() or not any(t.strip() for t in texts):
         return Model(np.zeros(_SIZE**3), -1.0, 0.0, -30.0)
-    x = letters(whole_texts(pa.array(texts, pa.string())))
-    owner = np.repeat(np.arange(len(texts)), np.diff(x.units))
-    seen: dict[bytes, int] = {}
-    word = np.array([seen.setdefault(x.key(u), len(seen)) for u in range(len(owner))], np.int64)
-    keys = list(seen)
-    pairs = np.unique(np.stack([owner, word]), axis=1)
-    bad, good = (np.bincount(pairs[1][y[pairs[0]] == side], minlength=len(keys)) for side in (True, False))
+    keys, owner, word = _bags(texts)
+    x, begins = _joined(keys), np.searchsorted(owner, np.arange(len(texts)))
+    filled = np.flatnonzero(np.diff(np.append(begins, len(owner))))
+    bad, good = (np.bincount(word[y[owner] == side], minlength=len(keys)) for side in (True, False))
     odds = np.log((bad + 0.1) / (y.sum() + 1)) - np.log((good + 0.5) / ((~y).sum() + 1))
     odds[[len(k) < 3 for k in keys]] = -9
     order = np.argsort(-(odds * np.sqrt(bad)), kind="stable")
@@ -167,10 +162,11 @@ def train(texts: list[str], toxic: list[int], shares: tuple[float, float], landm
     values, vectors = np.linalg.eigh((base @ base.T).astype(np.float64))
     keep = values > 1e-4
     project = vectors[:, keep] / np.sqrt(values[keep])
-    mapped = lambda ids: np.concatenate([np.zeros((0, keep.sum())), *((_features([keys[i] for i in ids[k : k + 500]]) @ base.T) @ project for k in range(0, len(ids), 500))])
+    mapped = lambda ids: np.concatenate([np.zeros((0, keep.sum())), *((_features([keys[i] for i in ids[k : k + 200]]) @ base.T) @ project for k in range(0, len(ids), 200))])
 
     negatives = rng.choice(clean, min(len(clean), _NEGATIVES), replace=False)
-    positives, weights = np.unique(word[_best(odds[word], x)[y[_best_owner(x)]]], return_counts=True)
+    best = _best(odds, owner, word)
+    positives, weights = np.unique(best[y[filled]], return_counts=True)
     table, bias = np.zeros(_SIZE**3), 0.0
     for _ in range(3):
         features = np.concatenate([mapped(positives), mapped(negatives)])
@@ -179,27 +175,40 @@ def train(texts: list[str], toxic: list[int], shares: tuple[float, float], landm
         cost = np.concatenate([weights * 1.0, np.full(len(negatives), 0.5)])
         w = _fit_svm(features, sides, cost)
         table, bias = (project @ w[:-1]) @ base, float(w[-1])
-        scores = unit_scores(x, table, bias)
-        best = _best(scores, x)
-        positives, weights = np.unique(word[best[y[_best_owner(x)]]], return_counts=True)
-        hard = np.unique(word[best[~y[_best_owner(x)]]])
+        best = _best(unit_scores(x, table, bias), owner, word)
+        positives, weights = np.unique(best[y[filled]], return_counts=True)
+        hard = np.unique(best[~y[filled]])
         positives, weights = positives[(inside := good[positives] <= bad[positives])], weights[inside]
         negatives = np.union1d(negatives, hard)
-    top = text_maximum(x, unit_scores(x, table, bias))
+    top = np.full(len(texts), -1.0)
+    scores = unit_scores(x, table, bias)
+    top[filled] = np.maximum(scores[_best(scores, owner, word)], -1.0)
     fit = np.stack([top, np.ones(len(top))], axis=1)
     slope, offset = _fit_logistic(fit, y, np.where(y, shares[1], shares[0]))
     return Model(table.astype(np.float32), bias, slope, offset)
 
 
-def _best_owner(x: Letters) -> np.ndarray:
-    return np.flatnonzero(np.diff(x.units))
+def _bags(texts: list[str]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """Distinct units of all texts, and the (text, unit) pairs by text."""
+    seen: dict[bytes, int] = {}
+    owners, words = [], []
+    for number, text in enumerate(texts):
+        x = letters(whole_texts(pa.array([text], pa.string())))
+        raw, cuts = x.codes.astype(np.uint8).tobytes(), x.first.tolist()
+        own = {seen.setdefault(raw[a:b], len(seen)) for a, b in zip(cuts, cuts[1:])}
+        owners.append(np.full(len(own), number, np.int32))
+        words.append(np.fromiter(own, np.int32, len(own)))
+    return list(seen), np.concatenate(owners), np.concatenate(words)
+
+
+def _joined(keys: list[bytes]) -> Letters:
+    return Letters(np.frombuffer(b"".join(keys), np.uint8).astype(np.int32), np.cumsum([0, *map(len, keys)]), np.array([0]))
 
 
-def _best(scores: np.ndarray, x: Letters) -> np.ndarray:
+def _best(scores: np.ndarray, owner: np.ndarray, word: np.ndarray) -> np.ndarray:
     """The highest scored unit of each text that has units."""
-    owner = np.repeat(np.arange(len(x.units) - 1), np.diff(x.units))
-    order = np.lexsort((scores, owner))
-    return order[x.units[1:][np.diff(x.units) > 0] - 1]
+    order = np.lexsort((scores[word], owner))
+    return word[order[np.append(np.flatnonzero(np.diff(owner)), len(owner) - 1)]]
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:

@@ -12,7 +12,7 @@ INSULTS = ["grobznik", "vlorpface", "zuddlewit"]
 
 
 def keys(*words):
-    return [letters(whole_texts(pa.array([w]))).key(0) for w in words]
+    return [letters(whole_texts(pa.array([w]))).codes.astype(np.uint8).tobytes() for w in words]
 
 
 def kernel(a, b):
