@@ -21,10 +21,10 @@ INT_MAX = 2**31 - 1
 
 # ISO-8601 date 'T' time to the second, up to six fraction digits, optional zone.
 ISO_INSTANT_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?\z"
 )
 _LOCAL_PART = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?)"
-_OFFSET_PART = r"([+-])(\d{2}):(\d{2})$"
+_OFFSET_PART = r"([+-])(\d{2}):(\d{2})\z"
 
 
 def round_cents(value: Column) -> Column:

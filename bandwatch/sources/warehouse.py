@@ -44,7 +44,7 @@ def export_snapshots(
     connections: int | None = None,
     batch_size: int = 10_000,
 ) -> None:
-    """Append every snapshot row, repeats included, to the warehouse table.
+    """Replace the warehouse table's rows with all snapshots, repeats included.
 
     ``connections`` bounds the number of parallel writers (partitions).
     """
@@ -58,7 +58,8 @@ def export_snapshots(
         .option("createTableColumnTypes", WAREHOUSE_COLUMN_TYPES)
         .option("batchsize", str(batch_size))
         .options(**warehouse.properties)
-        .mode("append")
+        .option("truncate", "true")  # keeps the table's own definition
+        .mode("overwrite")
         .save()
     )
 
