@@ -29,6 +29,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_SLOTS = 4
+#: Size of the filter that keeps texts without a candidate out of a shuffle: 8 MB.
+FILTER_BITS = 1 << 26
 
 
 def _counted(text: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,6 +129,18 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("key", "first.key").alias("a"), F.least("key", "first.key").alias("b")).distinct()
 
 
+def _likely(docs: DataFrame, keys: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
+    """Rows of ``docs`` whose ``key`` may be among ``keys``: all that are, and
+    few others while the keys are fewer than ``bits``. What is broadcast is a
+    bitmap of that size, whatever the number of keys."""
+    place = F.pmod(F.xxhash64("key"), F.lit(bits)) + 1
+    maps = keys.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_map"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_map", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(maps), F.bitmap_bucket_number(place) == F.col("_bucket"))
+    return found.where(F.call_function("shiftright", byte, (bit % 8).cast("int")).bitwiseAND(F.lit(1)) == 1).drop("_bucket", "_map")
+
+
 def _verified(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
     """The pairs whose texts are similar enough."""
     side = lambda name: bodies.select(F.col("key").alias(name), F.col("body").alias(f"text_{name}"))
@@ -155,7 +169,8 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, text: str
     texts = materialize(banded.select("id", "key", "bands").groupBy("key").agg(F.min("id").alias("first_id"), F.first("bands").alias("bands")), "texts")
     pairs = materialize(_candidates(texts), "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    bodies = materialize(docs.select("key", "body").join(involved, "key", "left_semi").dropDuplicates(["key"]), "bodies")
+    involved = materialize(involved, "involved")
+    bodies = materialize(_likely(docs.select("key", "body"), involved).join(involved, "key").dropDuplicates(["key"]), "bodies")
     roots = connected(_verified(pairs, bodies, threshold))
     members = texts.select("key", "first_id").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     members = materialize(members, "members")
@@ -168,8 +183,9 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, text: s
     classes = duplicate_classes(docs, threshold, text, doc_id).where(F.col("first_id").eqNullSafe(F.col("class_id")))
     kept = classes.groupBy("root").agg(F.min(F.struct("class_id", "key")).alias("_first")).select(F.col("_first.class_id").alias("_id"), F.col("_first.key").alias("_key"))
     keyed = docs.withColumn("_digest", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
-    found = keyed.join(kept, (F.col("_digest") == F.col("_key")) & F.col(doc_id).eqNullSafe(F.col("_id")))
-    return found.dropDuplicates(["_digest", doc_id]).select(*docs.columns)
+    same_id = F.coalesce(F.col(doc_id) == F.col("_id"), F.col(doc_id).isNull() & F.col("_id").isNull())
+    found = keyed.join(kept, (F.col("_digest") == F.col("_key")) & same_id)
+    return found.dropDuplicates(["_digest"]).select(*docs.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
