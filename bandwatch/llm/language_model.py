@@ -23,7 +23,7 @@ from bandwatch.plans.storage import materialize
 ORDER = 4
 #: The trie keeps at most so many of the most frequent byte runs, which bounds what tasks receive.
 MOST_RUNS = 1 << 22
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 #: A byte that UTF-8 never uses stands before and after each text.
 _EDGE = 0xFF
@@ -164,7 +164,7 @@ def _score_block(trie):
         out = {name: [] for name in ("n_tokens", "n_known", "base_score", "score")}
         ids = []
         for batch in block.combine_chunks().to_batches():
-            for part in text_slices(batch, "text", 4 << 20):
+            for part in text_slices(batch, "text", 1 << 20):
                 texts = whole_texts(part.column("text"))
                 words, hashes = _tokens(texts)
                 sums = lambda x: np.diff(np.concatenate([[0], np.cumsum(x)])[words.first])
