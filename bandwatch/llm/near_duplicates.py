@@ -9,7 +9,9 @@ done after one point, since later ones can't be the earliest any more.
 
 Texts that agree on a band of slots are candidates. They are compared with the
 band's leaders, not with each other, and a pair counts only after an exact
-comparison of both multisets. Linked texts form classes.
+comparison of both multisets. Linked texts form classes. Where a band holds
+several classes, new leaders are compared with the texts of the other classes,
+until that links no more of them.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_SLOTS = 4
+#: Leaders of each band that holds several classes, chosen anew for every pass.
+LEADERS = 4
 #: Size of the filter that keeps texts without a candidate out of a shuffle: 8 MB.
 FILTER_BITS = 1 << 26
 
@@ -129,6 +133,17 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("key", "first.key").alias("a"), F.least("key", "first.key").alias("b")).distinct()
 
 
+def _across(texts: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of texts that share a band but no class yet: each text with
+    leaders from the band's other classes. Bands within one class give none."""
+    placed = texts.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    rows = placed.select("key", "root", F.explode("bands").alias("band"))
+    leader = lambda i: F.min(F.struct(F.xxhash64("key", "band", F.lit(LEADERS * turn + i)).alias("order"), "key", "root"))
+    mixed = rows.groupBy("band").agg(F.array(*map(leader, range(LEADERS))).alias("leaders"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    pairs = rows.join(mixed.select("band", "leaders"), "band").select("key", "root", F.explode("leaders").alias("leader")).where("root <> leader.root")
+    return pairs.select(F.greatest("key", "leader.key").alias("a"), F.least("key", "leader.key").alias("b")).distinct()
+
+
 def _likely(docs: DataFrame, keys: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     """Rows of ``docs`` whose ``key`` may be among ``keys``: all that are, and
     few others while the keys are fewer than ``bits``. What is broadcast is a
@@ -171,7 +186,12 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, text: str
     involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     involved = materialize(involved, "involved")
     bodies = materialize(_likely(docs.select("key", "body"), involved).join(involved, "key").dropDuplicates(["key"]), "bodies")
-    roots = connected(_verified(pairs, bodies, threshold))
+    links = materialize(_verified(pairs, bodies, threshold), "near")
+    roots, turn = connected(links), 0
+    compared = materialize(texts.join(involved, "key", "left_semi").select("key", "bands"), "compared")
+    while not (found := materialize(_verified(_across(compared, roots, turn), bodies, threshold), "near")).isEmpty():
+        links, turn = links.unionByName(found), turn + 1
+        roots = connected(links)
     members = texts.select("key", "first_id").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     members = materialize(members, "members")
     return members.join(members.groupBy("root").agg(F.min("first_id").alias("class_id")), "root").select("key", "root", "first_id", "class_id")

@@ -82,6 +82,20 @@ def test_classes_equal_brute_force(spark, documents):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == sorted(c or 0 for c in set(want.values()))
 
 
+def test_copies_that_are_near_their_original_only(documents):
+    rng, rows, want = random.Random(4), [], {}
+    for family in range(60):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+        for copy in range(7):  # each copy has three words of its own, far from the others' changes
+            words = list(base)
+            for i in range(3 if copy else 0):
+                words[10 + copy * 9 + i * 62] = f"new{rng.randrange(10**6)}"
+            rows.append((family * 10 + (7 - copy), " ".join(words)))
+            want[rows[-1][0]] = family * 10 + 1
+    assert jaccard(rows[0][1], rows[1][1]) >= 0.8 > jaccard(rows[1][1], rows[2][1])
+    assert {r.first_id: r.class_id for r in duplicate_classes(documents(rows)).collect()} == want
+
+
 def test_repeated_rows_leave_one_and_empty_tables_none(documents):
     kept = drop_near_duplicates(documents([(5, "a b c d e f")] * 7 + [(5, "other words"), (6, "other words")]))
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(5, "a b c d e f"), (5, "other words")]
