@@ -11,41 +11,34 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bandwatch.schemas import QUOTE_SCHEMA
+# Strict JSON: NaN and Infinity are not numbers, single quotes quote nothing.
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
-# Strict JSON: NaN and Infinity are not numbers.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
-
-QUOTE_ARRAY = T.ArrayType(QUOTE_SCHEMA)
 KEY_MAP_ARRAY = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
 # Variant type names that stand for JSON numbers.
 _NUMERIC_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def quote_array(body: Column) -> Column:
-    """Decode a page body as an array of quote structs; NULL when not JSON."""
-    return F.from_json(body, QUOTE_ARRAY, JSON_OPTIONS)
-
+def enclosed(text: Column, kind: str) -> Column:
+    """Decode JSON text as a struct of ``all``, an array of ``kind``, and ``end``.
 
-def key_map_array(body: Column) -> Column:
-    """Decode a page body as an array of key -> raw value maps."""
-    return F.from_json(body, KEY_MAP_ARRAY, JSON_OPTIONS)
+    The decoder stops at the end of the first value and ignores what follows.
+    Inside an enclosing object, text after the value either breaks the object,
+    so that ``end`` is not 1, or is a further element of ``all``.
+    """
+    return F.from_json(F.concat(F.lit('{"all":['), text, F.lit('],"end":1}')), f"all array<{kind}>, end int", JSON_OPTIONS)
 
 
-def looks_like_array(body: Column) -> Column:
-    """Text whose top level is bracketed: the decoder wraps a bare object in
-    an array and ignores trailing text, so both are checked here."""
-    return F.coalesce(body.rlike(r"^\s*\[") & body.rlike(r"\]\s*$"), F.lit(False))
+def only_value(decoded: Column) -> Column:
+    """The one value of enclosed text; NULL when it is not exactly one valid value."""
+    whole = (decoded["end"] == 1) & (F.size(decoded["all"]) == 1)
+    return F.when(whole, decoded["all"][0])
 
 
-def is_object_array(body: Column, decoded: Column) -> Column:
-    """True when body is valid JSON whose top level is an array of objects."""
-    return (
-        looks_like_array(body)
-        & decoded.isNotNull()
-        & ~F.coalesce(F.exists(decoded, lambda q: q.isNull()), F.lit(True))
-    )
+def key_map_array(body: Column) -> Column:
+    """Decode a page body as an array of key -> raw value maps."""
+    return F.from_json(body, KEY_MAP_ARRAY, JSON_OPTIONS)
 
 
 def is_numeric_variant_type(type_name: Column) -> Column:

@@ -34,6 +34,8 @@ from bandwatch.sources import pages as page_source
 from bandwatch.sources import rules as rule_source
 from bandwatch.sources.tables import (
     ALERT_RULES,
+    DELIVERIES,
+    DRAFT_RULES,
     HISTORY,
     PAGES,
     read_alert_rules,
@@ -111,6 +113,17 @@ def missing_rules(spark: SparkSession, tables: str) -> DataFrame:
     return ev.missing_rules(ev.evaluate(_history(spark, tables), rules), rules)
 
 
+def rule_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """What the edited bands in ``alert_rules_draft.parquet`` would change."""
+    draft = read_alert_rules(spark, table_path(tables, DRAFT_RULES))
+    return ev.rule_changes(_history(spark, tables), _rules(spark, tables), draft)
+
+
+def outbox_delivery(spark: SparkSession, tables: str) -> DataFrame:
+    """Queued messages never sent, and sends that no queued message explains."""
+    return ev.outbox_delivery(evaluate_snapshots(spark, tables), spark.read.parquet(table_path(tables, DELIVERIES)))
+
+
 def bound_hits(spark: SparkSession, tables: str) -> DataFrame:
     return ev.bound_hits(evaluate_snapshots(spark, tables))
 

@@ -150,3 +150,33 @@ def band_suggestions(snapshots: DataFrame, alert_rules: DataFrame, min_rows: int
         F.col("min_pct").alias("current_min"),
         F.col("max_pct").alias("current_max"),
     )
+
+
+def rule_changes(snapshots: DataFrame, alert_rules: DataFrame, draft: DataFrame) -> DataFrame:
+    """Snapshot rows (repeats kept) whose status differs between the bands in
+    force and a draft of them. Bounds are NULL where a version has no usable band."""
+    old = evaluate(snapshots, alert_rules).withColumnsRenamed({"min_pct": "old_min_pct", "max_pct": "old_max_pct", "status": "old_status"})
+    rules = read_rules(draft).select("symbol", F.col("min_pct").alias("new_min_pct"), F.col("max_pct").alias("new_max_pct"), F.lit(True).alias("_in_draft"))
+    both = lookup(old, rules, "symbol", draft.count())
+    new_status = band_status(F.col(PCT), F.col("new_min_pct"), F.col("new_max_pct"), F.coalesce("_in_draft", F.lit(False)))
+    return both.withColumn("new_status", new_status).filter("old_status <> new_status").select(
+        "id", "symbol", "inserted_at", PCT, "old_status", "new_status", "old_min_pct", "old_max_pct", "new_min_pct", "new_max_pct",
+    )
+
+
+def outbox_delivery(evaluations: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Run dates and message ids whose numbers of queued messages and of
+    successful sends differ.
+
+    A run queues every breach stored up to its date. Breaches are counted per id
+    and load date before they are repeated for each run; the broadcast side is
+    the list of run dates, one row per calendar day.
+    """
+    breaches = threshold_alerts(evaluations).groupBy("id", "inserted_at").agg(F.count("*").alias("queued"))
+    runs = F.broadcast(deliveries.select("run_date").distinct())
+    queued = breaches.join(runs, F.col("inserted_at") <= F.col("run_date")).select("run_date", "id", "queued", F.lit(0).alias("sent"), F.lit(0).alias("failed"))
+    accepted = F.coalesce(F.col("status_code").between(200, 299), F.lit(False))
+    calls = deliveries.select("run_date", F.col("message_id").alias("id"), F.lit(0).alias("queued"), accepted.cast("int").alias("sent"), (~accepted).cast("int").alias("failed"))
+    totals = queued.unionByName(calls).groupBy("run_date", "id").agg(*(F.sum(c).alias(c) for c in ("queued", "sent", "failed")))
+    problem = F.when(F.col("sent") < F.col("queued"), F.lit("never_sent")).when(F.col("sent") > F.col("queued"), F.lit("not_queued"))
+    return totals.select("run_date", "id", problem.alias("problem"), "queued", "sent", "failed").filter("queued <> sent")

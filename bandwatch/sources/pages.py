@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.functions.jsontext import is_object_array, key_map_array, quote_array
-from bandwatch.schemas import MEASURES, USED_QUOTE_KEYS
+from bandwatch.functions.jsontext import enclosed, key_map_array, only_value
+from bandwatch.schemas import MEASURES, QUOTE_SCHEMA, USED_QUOTE_KEYS
 
 # Up to this many copied fetch_seq values are broadcast to split copies from
 # single pages; beyond it every page goes through one shuffle on fetch_seq.
@@ -72,10 +72,13 @@ def gate(pages: DataFrame) -> DataFrame:
     objects, and NULL for an accepted page. Only 200 bodies are decoded.
     """
     ok_status = F.coalesce(F.col("status_code") == 200, F.lit(False))
-    decoded = F.when(ok_status, quote_array(F.col("body")))
+    decoded = F.when(ok_status, enclosed(F.col("body"), f"array<{QUOTE_SCHEMA.simpleString()}>"))
+    objects = F.coalesce(~F.exists("quotes", lambda q: q.isNull()), F.lit(False))
     return (
-        pages.withColumn("quotes", decoded)
-        .withColumn("accepted", ok_status & is_object_array(F.col("body"), F.col("quotes")))
+        pages.withColumn("_body", decoded)
+        .withColumn("quotes", only_value(F.col("_body")))
+        .drop("_body")
+        .withColumn("accepted", objects)
         .withColumn(
             "reason",
             F.when(~ok_status, F.lit("status")).when(~F.col("accepted"), F.lit("body")),
@@ -84,13 +87,13 @@ def gate(pages: DataFrame) -> DataFrame:
 
 
 def page_rejects(pages: DataFrame) -> DataFrame:
-    """Every landed page that cannot supply quotes, once per fetch_seq."""
-    return (
-        gate(pages)
-        .filter(~F.col("accepted"))
-        .select("fetch_seq", "run_date", "request", "status_code", "reason")
-        .dropDuplicates(["fetch_seq"])
-    )
+    """Every landed page that cannot supply quotes, once per fetch_seq.
+
+    Filtering after the aggregation keeps the filter from decoding again.
+    """
+    carried = ("run_date", "request", "status_code", "reason")
+    per_page = gate(pages).groupBy("fetch_seq").agg(F.first(F.struct(*carried)).alias("_page"))
+    return per_page.select("fetch_seq", "_page.*").filter(F.col("reason").isNotNull())
 
 
 def _element_columns(q: Column) -> list[Column]:
@@ -107,10 +110,15 @@ def _element_columns(q: Column) -> list[Column]:
 
 
 def explode_quotes(gated: DataFrame, quotes_col: str = "quotes", carry: tuple[str, ...] = ()) -> DataFrame:
-    """One row per array element of accepted pages, with its 0-based pos."""
-    exploded = gated.filter(F.col("accepted")).select(
-        "fetch_seq", "run_date", *carry, F.posexplode(quotes_col).alias("pos", "_q")
-    )
+    """One row per array element of accepted pages, with its 0-based pos.
+
+    Other pages explode to one empty row, dropped afterwards: a filter on
+    ``accepted`` would be pushed below the decoding and decode again.
+    """
+    exploded = gated.select(
+        "fetch_seq", "run_date", *carry,
+        F.posexplode_outer(F.when(F.col("accepted"), F.col(quotes_col))).alias("pos", "_q"),
+    ).filter(F.col("pos").isNotNull())
     return exploded.select(
         "fetch_seq", "run_date", *carry, F.col("pos").cast("int").alias("pos"),
         *_element_columns(F.col("_q")),

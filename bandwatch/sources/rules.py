@@ -1,9 +1,10 @@
 """Alert-band source: parse per-ticker JSON bands into a typed rule table.
 
 A band is usable when it is a JSON object whose 'min' and 'max' are both JSON
-numbers. The JSON type of each bound is read from a variant parse, so a
-quoted "0.1" is not taken for a number; the value itself is read with the
-exact decimal reader, so -1.0e-01 and -0.100000 both give -0.1.
+numbers. The JSON type of each bound is read as a variant, so a quoted "0.1"
+is not taken for a number; the value itself is read with the exact decimal
+reader, so -1.0e-01 and -0.100000 both give -0.1. Other keys are skipped,
+repeated ones included.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bandwatch.functions.jsontext import JSON_OPTIONS, is_numeric_variant_type
+from bandwatch.functions.jsontext import JSON_OPTIONS, enclosed, is_numeric_variant_type, only_value
 from bandwatch.schemas import BAND_DECIMAL
 
 _BOUNDS = "struct<min: decimal(38,18), max: decimal(38,18)>"
@@ -43,16 +44,14 @@ def band_checks(alert_rules: DataFrame) -> DataFrame:
     problem is the first of 'bad_json', 'missing_bound', 'not_numeric' and
     'inverted' that applies, else NULL. Inverted bands stay usable.
     """
-    v = F.expr("try_parse_json(band)")
     parsed = alert_rules.select(
         "symbol",
         "band",
-        v.alias("_v"),
+        only_value(enclosed(F.col("band"), "struct<min: variant, max: variant>")).alias("_v"),
         F.from_json("band", _BOUNDS, JSON_OPTIONS).alias("_x"),
     )
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    min_v = F.expr("variant_get(_v, '$.min', 'variant')")
-    max_v = F.expr("variant_get(_v, '$.max', 'variant')")
+    is_object = F.col("_v").isNotNull()
+    min_v, max_v = F.col("_v.min"), F.col("_v.max")
     min_t = F.schema_of_variant(min_v)
     max_t = F.schema_of_variant(max_v)
     missing = min_v.isNull() | max_v.isNull() | (min_t == "VOID") | (max_t == "VOID")

@@ -15,6 +15,8 @@ from bandwatch.schemas import ALERT_RULE_SCHEMA, PAGE_SCHEMA, SNAPSHOT_SCHEMA
 PAGES = "market_pages.parquet"
 HISTORY = "market_history.parquet"
 ALERT_RULES = "alert_rules.parquet"
+DRAFT_RULES = "alert_rules_draft.parquet"
+DELIVERIES = "delivery_log.parquet"
 
 
 def table_path(folder: str, name: str) -> str:
