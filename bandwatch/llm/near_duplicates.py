@@ -107,20 +107,19 @@ def similarities(a: pa.Array, b: pa.Array) -> np.ndarray:
 def connected(links: DataFrame) -> DataFrame:
     """The smallest member (``root``) of each linked ``node``'s component, for
     links (a, b). Alternates between linking larger and smaller neighbours to
-    the least one, so long chains shrink fast and no node's links are gathered."""
+    the least one, so long chains shrink fast and no node's links are gathered.
+    Ends when every node has one link, to a root that links no further."""
     pairs = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
-    before = None
     while True:
+        ends = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))).alias("end")).select("end.*")
+        if ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1 AND up > 0").isEmpty():
+            return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        pairs = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        pairs = both.join(least, "a").where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = pairs.groupBy("a").agg(F.min("b").alias("m"))
         moved = pairs.join(least, "a").where(F.col("b") > F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         pairs = materialize(least.withColumnRenamed("m", "b").unionByName(moved).distinct(), "links")
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = state
 
 
 def _candidates(texts: DataFrame) -> DataFrame:
