@@ -7,7 +7,6 @@
     python -m bandwatch.cli rebuild-day --pages P --table T --run-date 2024-03-05
     python -m bandwatch.cli alert-pass --table T --rules R --outbox O --audit A --run-date 2024-03-05 ...
     python -m bandwatch.cli stream --landing L --table T --checkpoint C --state S [--rules R --outbox O ...]
-    python -m bandwatch.cli refresh-keys --table T
 
 The session is the one spark-submit provides (or a local one); its
 ``spark.checkpoint.dir`` must name a shared folder on a cluster.
@@ -24,7 +23,6 @@ from pyspark.sql import SparkSession
 from bandwatch.plans.alerting import alert_pass
 from bandwatch.plans.daily import DailyPaths, daily_run, full_backfill
 from bandwatch.plans.load import StrictLoadError, ingest_upsert, rebuild_day
-from bandwatch.plans.storage import refresh_cross_date_keys
 from bandwatch.session import configure
 from bandwatch.sources.rules import read_band_documents
 from bandwatch.sources.tables import read_alert_rules, read_pages, read_snapshots
@@ -66,8 +64,6 @@ def parser() -> argparse.ArgumentParser:
     c = command("alert-pass", "table", "rules", "outbox", "audit", "sender", "recipient")
     c.add_argument("--run-date", type=_date, required=True, action="append")
 
-    command("refresh-keys", "table")
-
     c = command("stream", "landing", "table", "checkpoint", "state")
     for f in ("quarantine", "rules", "outbox", "audit", "sender", "recipient", "file-filter"):
         c.add_argument(f"--{f}")
@@ -99,8 +95,6 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
     elif args.command == "alert-pass":
         alert_pass(spark, read_snapshots(spark, args.table), _rules(spark, args), args.run_date,
                    args.sender, args.recipient, args.outbox, args.audit)
-    elif args.command == "refresh-keys":
-        refresh_cross_date_keys(spark, args.table, read_snapshots(spark, args.table))
     elif args.command == "stream":
         queue = None
         if args.rules:

@@ -66,9 +66,14 @@ def _rules(spark: SparkSession, tables: str) -> DataFrame:
     return read_alert_rules(spark, table_path(tables, ALERT_RULES))
 
 
-def _records(spark: SparkSession, tables: str, carry: tuple[str, ...] = ()) -> DataFrame:
+def _records(spark: SparkSession, tables: str) -> DataFrame:
     """Decoded quotes of accepted pages, each fetch_seq once."""
-    return page_source.records_to_rows(page_source.distinct_pages(_pages(spark, tables)), carry)
+    return page_source.records_to_rows(page_source.distinct_pages(_pages(spark, tables)))
+
+
+def _checkable(spark: SparkSession, tables: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The same quotes, for queries that check whether they can be stored."""
+    return page_source.checkable_rows(page_source.distinct_pages(_pages(spark, tables)), carry)
 
 
 def latest_load_date(snapshots: DataFrame) -> Column:
@@ -210,15 +215,15 @@ def payload_key_census(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quote_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    return reject_quotes(_records(spark, tables))
+    return reject_quotes(_checkable(spark, tables))
 
 
 def stage_batch(spark: SparkSession, tables: str) -> DataFrame:
-    return conform_quotes(_records(spark, tables))
+    return conform_quotes(_checkable(spark, tables))
 
 
 def latest_per_key(spark: SparkSession, tables: str) -> DataFrame:
-    return last_fetch_wins(conform_quotes(_records(spark, tables)))
+    return last_fetch_wins(conform_quotes(_checkable(spark, tables)))
 
 
 def page_order_breaks(spark: SparkSession, tables: str) -> DataFrame:
@@ -238,18 +243,18 @@ def approx_distinct_symbols(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def pct_change_percentiles(spark: SparkSession, tables: str) -> DataFrame:
-    return audits.pct_change_percentiles(conform_quotes(_records(spark, tables)))
+    return audits.pct_change_percentiles(conform_quotes(_checkable(spark, tables)))
 
 
 def sub_cent_prices(spark: SparkSession, tables: str) -> DataFrame:
-    checked = with_reject_reason(_records(spark, tables)).withColumn(
+    checked = with_reject_reason(_checkable(spark, tables)).withColumn(
         "id", daily_key(F.col("symbol"), F.col("run_date"))
     )
     return audits.sub_cent_prices(checked)
 
 
 def stale_page_quotes(spark: SparkSession, tables: str, max_age_minutes: int = STALE_MINUTES) -> DataFrame:
-    staged = conform_quotes(_records(spark, tables, carry=("fetched_at",)), carry=("fetched_at",))
+    staged = conform_quotes(_checkable(spark, tables, carry=("fetched_at",)), carry=("fetched_at",))
     return audits.stale_page_quotes(staged, max_age_minutes)
 
 

@@ -37,14 +37,15 @@ def daily_key(symbol: Column, run_date: Column) -> Column:
 def reject_reason(records: DataFrame) -> Column:
     """First failing check: no_symbol, width, timestamp, overflow; else NULL.
 
-    Widths count Unicode code points. NULL measures are not failures.
+    Widths count Unicode code points. NULL measures are not failures, unless
+    a column ``too_large`` says that the number did not fit.
     """
     width = (
         (F.length("symbol") > SYMBOL_WIDTH)
         | (F.length("name") > NAME_WIDTH)
         | (F.length("image") > IMAGE_WIDTH)
     )
-    overflow = F.lit(False)
+    overflow = F.coalesce(F.col("too_large"), F.lit(False)) if "too_large" in records.columns else F.lit(False)
     for m in TWO_PLACE_MEASURES:
         overflow = overflow | F.coalesce(cents_overflow(F.col(m)), F.lit(False))
     for m in ("market_cap", "total_volume"):

@@ -3,7 +3,8 @@
 ``daily_run`` loads one run date and then runs the alert pass on the table it
 left. ``full_backfill`` loads every landed run date in ascending order,
 recording each finished step in a progress table so that a stopped backfill
-resumes at the first unfinished date.
+resumes at the first unfinished date. A finished date for which more pages
+have landed since is loaded again.
 
 Because every daily key embeds its run date, loads of different run dates
 replace disjoint keys. Several consecutive dates can therefore be loaded as
@@ -17,6 +18,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bandwatch.plans.alerting import alert_pass
@@ -25,7 +27,12 @@ from bandwatch.plans.storage import new_work_dir
 from bandwatch.sources.tables import read_snapshots
 
 PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("run_date", T.DateType()), T.StructField("step", T.IntegerType())]
+    [
+        T.StructField("run_date", T.DateType()),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("pages", T.LongType()),
+        T.StructField("last_fetch", T.LongType()),
+    ]
 )
 
 
@@ -63,13 +70,16 @@ def daily_run(
     )
 
 
-def landed_run_dates(pages: DataFrame) -> list[dt.date]:
-    return sorted(r[0] for r in pages.select("run_date").distinct().collect() if r[0] is not None)
+def landed_run_dates(pages: DataFrame) -> dict[dt.date, tuple[int, int]]:
+    """Number of pages and highest fetch_seq of each run date, in date order."""
+    per_date = pages.where("run_date IS NOT NULL").groupBy("run_date").agg(F.count("*"), F.max("fetch_seq"))
+    return {day: (n, last) for day, n, last in sorted(per_date.collect())}
 
 
-def finished_dates(spark: SparkSession, progress_path: str) -> set[dt.date]:
+def finished_dates(spark: SparkSession, progress_path: str) -> set[tuple[dt.date, int, int]]:
+    """Each finished run date with the pages that it had when it was loaded."""
     spark.createDataFrame([], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
-    return {r[0] for r in spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).collect()}
+    return {(r.run_date, r.pages, r.last_fetch) for r in spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).collect()}
 
 
 def full_backfill(
@@ -91,7 +101,8 @@ def full_backfill(
     if dates_per_step < 1:
         raise ValueError("dates_per_step must be at least 1")
     done = finished_dates(spark, progress_path)
-    todo = [d for d in landed_run_dates(pages) if d not in done]
+    landed = landed_run_dates(pages)
+    todo = [d for d, state in landed.items() if (d, *state) not in done]
     loaded: list[dt.date] = []
     work = new_work_dir(spark, "backfill")
     for step, start in enumerate(range(0, len(todo), dates_per_step)):
@@ -99,7 +110,7 @@ def full_backfill(
             break
         chunk = todo[start : start + dates_per_step]
         ingest_upsert(spark, pages, table_path, chunk, "lenient", quarantine_path, f"{work}/step-{step}")
-        spark.createDataFrame([(d, step) for d in chunk], PROGRESS_SCHEMA).write.mode("append").parquet(
+        spark.createDataFrame([(d, step, *landed[d]) for d in chunk], PROGRESS_SCHEMA).write.mode("append").parquet(
             progress_path
         )
         loaded.extend(chunk)

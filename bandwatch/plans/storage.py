@@ -16,6 +16,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bandwatch.functions.text import key_date
@@ -87,41 +88,48 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition
         spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_column).parquet(path)
 
 
-# Cross-date keys of a snapshot table: (date named by the key, load date)
-# pairs where the two differ. Kept beside the data; Spark's readers skip
-# folders whose name starts with '_'.
+# For each load date of a snapshot table, the dates that keys of its rows name
+# instead of it (NULL: none), and a digest of the partition's files. Kept beside
+# the data; Spark's readers skip folders whose name starts with '_'.
 KEY_INDEX = "_cross_date_keys"
 KEY_INDEX_SCHEMA = T.StructType(
-    [T.StructField("id_date", T.DateType()), T.StructField("inserted_at", T.DateType())]
+    [T.StructField("id_date", T.DateType()), T.StructField("inserted_at", T.DateType()), T.StructField("files", T.LongType())]
 )
 
 
+def _partition_files(spark: SparkSession, table: str) -> DataFrame:
+    """One row per load date: a digest of its files' names, sizes and times.
+    File contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table).select("path", "modificationTime", "length")
+    day = F.regexp_extract("path", "/inserted_at=([0-9-]{10})/", 1).try_cast("date")
+    return files.select(day.alias("inserted_at"), F.xxhash64("path", "modificationTime", "length").alias("file")).where("inserted_at IS NOT NULL").groupBy("inserted_at").agg(F.bit_xor("file").alias("files"))
+
+
 def cross_date_keys(spark: SparkSession, table: str, snapshots: DataFrame) -> DataFrame:
     """Pairs (id_date, inserted_at) of rows filed under another date than
     their key names.
 
     A batch for date D can only replace rows in partition D or in partitions
     listed here for D, so a load reads those partitions instead of the whole
-    table. The pairs are found by one scan of ``id, inserted_at`` the first
-    time and kept: the load jobs only write rows whose key names their own
-    load date, so they never add a pair, and a pair that no longer has rows
-    only costs one partition read. After rows are written by other means,
-    ``refresh_cross_date_keys`` rebuilds the list.
+    table. The pairs are kept between loads. Partitions whose files changed
+    since, whoever wrote them, are scanned again for ``id, inserted_at``.
     """
     path = f"{table.rstrip('/')}/{KEY_INDEX}"
-    if not path_exists(spark, path):
-        refresh_cross_date_keys(spark, table, snapshots)
-    return spark.read.schema(KEY_INDEX_SCHEMA).parquet(path)
-
-
-def refresh_cross_date_keys(spark: SparkSession, table: str, snapshots: DataFrame) -> None:
-    """Rebuild the cross-date key list of ``table`` from its rows."""
-    pairs = (
-        snapshots.select(key_date(snapshots["id"]).alias("id_date"), "inserted_at")
-        .filter("id_date IS NOT NULL AND id_date <> inserted_at")
-        .distinct()
-    )
-    pairs.coalesce(1).write.mode("overwrite").parquet(f"{table.rstrip('/')}/{KEY_INDEX}")
+    now = materialize(_partition_files(spark, table), "partition-files")
+    if path_exists(spark, path) and "files" in spark.read.parquet(path).columns:
+        known = spark.read.schema(KEY_INDEX_SCHEMA).parquet(path)
+    else:
+        known = spark.createDataFrame([], KEY_INDEX_SCHEMA)
+    changed = [r[0] for r in now.join(known, ["inserted_at", "files"], "left_anti").select("inserted_at").collect()]
+    if changed:
+        named = key_date(F.col("id"))
+        scanned = snapshots.where(F.col("inserted_at").isin(changed)).select(F.when(named != F.col("inserted_at"), named).alias("id_date"), "inserted_at").distinct()
+        fresh = now.where(F.col("inserted_at").isin(changed)).join(scanned, "inserted_at", "left")
+        kept = known.join(now, ["inserted_at", "files"], "left_semi")
+        columns = KEY_INDEX_SCHEMA.fieldNames()
+        known = materialize(kept.select(columns).unionByName(fresh.select(columns)), "cross-date-keys")
+        known.coalesce(1).write.mode("overwrite").parquet(path)
+    return known.where("id_date IS NOT NULL").select("id_date", "inserted_at")
 
 
 def partition_path(table: str, column: str, value: dt.date) -> str:

@@ -9,6 +9,9 @@ needs no shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,11 @@ from bandwatch.schemas import MEASURES, QUOTE_SCHEMA, USED_QUOTE_KEYS
 # single pages; beyond it every page goes through one shuffle on fetch_seq.
 MAX_BROADCAST_COPIES = 1_000_000
 
+# Decoded measures have at most 20 digits before the point.
+WIDE_LIMIT = 1e20
+# What the text of any larger number has: 21 digits or a positive exponent.
+_LARGE_NUMBER = r"[0-9]{21}|[0-9][eE]\+?[0-9]"
+
 
 def spread_pages(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Hash-distribute pages by fetch_seq when the scan gives too few tasks.
@@ -70,6 +78,8 @@ def gate(pages: DataFrame) -> DataFrame:
     reason is 'status' for a non-200 page whatever its body, 'body' for a 200
     page whose body is NULL, empty, not JSON, cut off, or not an array of
     objects, and NULL for an accepted page. Only 200 bodies are decoded.
+    ``oversized`` tells for each quote whether a measure shows as NULL because
+    its number is too large; it is NULL for a page without such digits.
     """
     ok_status = F.coalesce(F.col("status_code") == 200, F.lit(False))
     decoded = F.when(ok_status, enclosed(F.col("body"), f"array<{QUOTE_SCHEMA.simpleString()}>"))
@@ -83,9 +93,18 @@ def gate(pages: DataFrame) -> DataFrame:
             "reason",
             F.when(~ok_status, F.lit("status")).when(~F.col("accepted"), F.lit("body")),
         )
+        .withColumn("oversized", F.when(F.col("accepted") & F.col("body").rlike(_LARGE_NUMBER), _oversized()))
     )
 
 
+def _oversized() -> Column:
+    """Decodes the measures again, as text: its size is near enough to tell a
+    number that did not fit from a missing one."""
+    texts = only_value(enclosed(F.col("body"), f"array<struct<{', '.join(f'{m}: string' for m in MEASURES)}>>"))
+    lost = lambda q, text: [q[m].isNull() & F.coalesce(F.abs(text[m].try_cast("double")) >= WIDE_LIMIT, F.lit(False)) for m in MEASURES]
+    return F.zip_with("quotes", texts, lambda q, text: reduce(or_, lost(q, text)))
+
+
 def page_rejects(pages: DataFrame) -> DataFrame:
     """Every landed page that cannot supply quotes, once per fetch_seq.
 
@@ -135,6 +154,13 @@ def records_to_rows(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return explode_quotes(gate(pages), carry=carry)
 
 
+def checkable_rows(pages: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``records_to_rows`` with ``too_large``: whether a NULL measure stands for
+    a number that does not fit, which the quote checks refuse as overflow."""
+    rows = explode_quotes(gate(pages), carry=("oversized", *carry))
+    return rows.withColumn("too_large", F.get("oversized", F.col("pos"))).drop("oversized")
+
+
 def payload_key_census(pages: DataFrame) -> DataFrame:
     """How many accepted quote objects carry each JSON key, and how many of
     those hold JSON null there; flags the keys the load reads."""
