@@ -34,13 +34,14 @@ def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """Positions sorted by the symbols that follow, up to the next 0.
 
     A 0 ends a run; equal suffixes keep their order in the text. Ranks double
-    their depth in each round, as in prefix doubling.
+    their depth in each round, as in prefix doubling. They are dense from the
+    start, since two ranks and a place share one 64-bit key.
     """
     n = len(symbols)
     bits = np.uint64(max(1, n.bit_length()))
     stop = np.flatnonzero(symbols == 0)
     left = stop[np.searchsorted(stop, np.arange(n))] - np.arange(n)
-    rank, place = symbols.astype(np.uint64), np.arange(n, dtype=np.uint64)
+    rank, place = np.unique(symbols, return_inverse=True)[1].astype(np.uint64), np.arange(n, dtype=np.uint64)
     depth = 1
     while True:
         after = np.zeros(n, np.uint64)

@@ -63,6 +63,14 @@ def test_hits_equal_a_brute_force_search(spark, documents):
             assert sum(len(WORD.findall(body[s.start : s.end])) for s in hits.spans) == hits.n_hit
 
 
+def test_few_texts_against_a_larger_vocabulary(spark, documents):
+    rng = random.Random(6)
+    items = [(i, " ".join(f"w{rng.randrange(4000)}" for _ in range(40))) for i in range(120)]
+    rows = [(i, f"unseen {' '.join(items[i * 7][1].split()[5:25])} unseen") for i in range(12)]
+    got = find_benchmark_text(documents(rows, 1), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.benchmark_hits.n_words, r.benchmark_hits.n_hit, r.benchmark_hits["items"]) for r in got) == [(i, *expected(t, items)) for i, t in rows]
+
+
 def test_empty_tables(spark, documents):
     items = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_text(documents([]), items).count() == 0
