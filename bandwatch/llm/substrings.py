@@ -3,7 +3,7 @@
 Only windows at the positions of a difference cover are hashed at first: in
 every seven words the positions 0, 1 and 3. For any two places these have a
 common offset below seven, so two copies of a 13-word passage always share an
-anchor of seven words at the same offset. Anchors found in one document only
+anchor of seven words at the same offset. Anchors found in one text only
 rule out most of the text. The rest is extended to whole windows, whose first
 document is then looked up exactly.
 """
@@ -31,7 +31,7 @@ _PLACE = np.dtype([("hash", "u8"), ("doc", "i8"), ("row", "i8"), ("at", "i8")])
 _REMOVED = np.dtype([("row", "i8"), ("at", "i8")])
 
 
-def _dealt(group: np.ndarray, entries: np.ndarray) -> Iterator[tuple[int, bytes]]:
+def dealt(group: np.ndarray, entries: np.ndarray) -> Iterator[tuple[int, bytes]]:
     order = np.argsort(group, kind="stable")
     group, entries = group[order], entries[order]
     cuts = np.flatnonzero(np.diff(group)) + 1
@@ -40,7 +40,7 @@ def _dealt(group: np.ndarray, entries: np.ndarray) -> Iterator[tuple[int, bytes]
             yield int(group[low]), entries[low:high].tobytes()
 
 
-def _batch(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
+def packed(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([g for g, _ in rows], pa.int32()), pa.array([b for _, b in rows], pa.binary())], ["part", "entries"])
 
 
@@ -53,25 +53,28 @@ def _anchors(words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _emit_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors with a few bits that tell documents apart, by group."""
+    """Each text's distinct anchors, by group. Two texts of a slice are enough
+    to show that an anchor is shared, so more are left out."""
     for batch in batches:
         for part in text_slices(batch, "text"):
             words = split_words(whole_texts(part.column("text")))
             at, hashes = _anchors(words)
-            doc = part.column("doc").to_numpy(zero_copy_only=False).astype(np.uint64)[words.text_of_word()[at]]
-            mark = (doc * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _GROUP_BITS)
+            order = np.argsort(hashes, kind="stable")  # keeps the texts of equal anchors in order
+            text, hashes = words.text_of_word()[at[order]], hashes[order]
+            new = np.ones(len(hashes), bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+            hashes = hashes[new]
+            hashes = np.concatenate([hashes[:2], hashes[2:][hashes[2:] != hashes[:-2]]])
             if len(hashes):
-                # the bits that name the group make room for the document's
-                yield _batch(list(_dealt((hashes >> np.uint64(64 - _GROUP_BITS)).astype(np.int64), (hashes << np.uint64(_GROUP_BITS)) | mark)))
+                yield packed(list(dealt((hashes >> np.uint64(64 - _GROUP_BITS)).astype(np.int64), hashes)))
 
 
 def _shared_anchors(group: pa.Table) -> pa.Table:
-    """A piece of the bitmap with the anchors of two documents or more."""
-    packed = np.unique(np.frombuffer(b"".join(group.column("entries").to_pylist()), np.uint64))
-    anchor = packed >> np.uint64(_GROUP_BITS)
+    """A piece of the bitmap with the anchors of two texts or more."""
+    anchor = np.sort(np.frombuffer(b"".join(group.column("entries").to_pylist()), np.uint64))
     shared = anchor[1:][anchor[1:] == anchor[:-1]]
     bits = np.zeros(1 << (_MAP_BITS - _GROUP_BITS), bool)
-    bits[(shared >> np.uint64(64 - _GROUP_BITS - (_MAP_BITS - _GROUP_BITS))).astype(np.int64)] = True
+    bits[((shared << np.uint64(_GROUP_BITS)) >> np.uint64(64 - _MAP_BITS + _GROUP_BITS)).astype(np.int64)] = True
     return pa.table({"part": pa.array([group.column("part")[0].as_py()], pa.int32()), "entries": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
 
@@ -97,7 +100,7 @@ def _emit_windows(bitmap, parts: int):
                     out = np.empty(len(start), _PLACE)
                     out["hash"], out["at"] = hashes, start - words.first[text]
                     out["doc"], out["row"] = (part.column(c).to_numpy(zero_copy_only=False)[text] for c in ("doc", "row"))
-                    yield _batch(list(_dealt((hashes % np.uint64(parts)).astype(np.int64), out)))
+                    yield packed(list(dealt((hashes % np.uint64(parts)).astype(np.int64), out)))
 
     return run
 
@@ -113,7 +116,7 @@ def _repeated(parts: int):
         later = places[places["doc"] > first]
         out = np.empty(len(later), _REMOVED)
         out["row"], out["at"] = later["row"], later["at"]
-        return pa.Table.from_batches([_batch(list(_dealt(later["row"] % parts, out)))])
+        return pa.Table.from_batches([packed(list(dealt(later["row"] % parts, out)))])
 
     return run
 
@@ -152,7 +155,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str =
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = int(size // block_bytes) + 1
     entries = "part int, entries binary"
-    shared = docs.select("doc", "text").mapInArrow(_emit_anchors, entries).groupBy("part").applyInArrow(_shared_anchors, entries)
+    shared = docs.select("text").mapInArrow(_emit_anchors, entries).groupBy("part").applyInArrow(_shared_anchors, entries)
     piece = 1 << (_MAP_BITS - _GROUP_BITS - 3)
     bitmap = np.zeros(1 << (_MAP_BITS - 3), np.uint8)
     for row in shared.toLocalIterator():

@@ -31,5 +31,13 @@ def test_kept_words_equal_brute_force(documents):
         assert sorted(map(tuple, got), key=str) == expected(rows)
 
 
+def test_copies_are_found_whatever_their_ids(documents):
+    rows = [(i + far, " ".join(f"w{i}x{k}" for k in range(20))) for i in range(40) for far in (0, 987, 4181)]
+    got = remove_repeated_passages(documents(rows + [(9000, rows[0][1])], 3)).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in got) == sorted([(i, 0 if i < 40 else 20) for i, _ in rows] + [(9000, 20)])
+    pairs = [r for r in rows if not 987 <= r[0] < 1100]
+    assert sorted(map(tuple, remove_repeated_passages(documents(pairs)).collect()), key=str) == expected(pairs)
+
+
 def test_no_documents(documents):
     assert remove_repeated_passages(documents([])).count() == 0
