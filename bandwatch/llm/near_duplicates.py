@@ -11,7 +11,10 @@ Texts that agree on a band of slots are candidates. They are compared with the
 band's leaders, not with each other, and a pair counts only after an exact
 comparison of both multisets. Linked texts form classes. Where a band holds
 several classes, new leaders are compared with the texts of the other classes,
-until that links no more of them.
+until that links no more of them. Of the texts whose bands still hold several
+classes, all pairs of different classes that can be similar enough are then
+compared: similar texts share one of their rarest shingles, and the places of
+the first that they share bound how many more they can have in common.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bandwatch.llm.substrings import dealt, packed
 from bandwatch.llm.tables import add_column, read_table, text_slices, whole_texts
 from bandwatch.llm.words import mix, shingle_hashes, split_words
 from bandwatch.plans.storage import materialize
@@ -35,6 +39,13 @@ BAND_SLOTS = 4
 LEADERS = 4
 #: Size of the filter that keeps texts without a candidate out of a shuffle: 8 MB.
 FILTER_BITS = 1 << 26
+#: Shingles are counted in 2^23 cells, dealt into 64 groups: 16 MB.
+_CELL_BITS, _CELL_GROUP_BITS = 23, 6
+#: Bytes of text whose rarest shingles are compared in one group, and pairs looked at together.
+BLOCK_BYTES, BLOCK_PAIRS = 4 << 20, 1 << 21
+_ROUNDING = 1e-6
+
+_RARE = np.dtype([("code", "u8"), ("key", "S16"), ("root", "i8"), ("size", "i8"), ("place", "i8")])
 
 
 def _counted(text: np.ndarray, shingle: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,18 +101,19 @@ def _bands(texts: pa.Array, bands: int, width: int) -> list[np.ndarray]:
     return [row if keep else row[:0] for row, keep in zip(total.view(np.int64), some)]
 
 
+def _numbered(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and code of every shingle; repeats within a text get codes of their own."""
+    text, shingle, count = _counted(*shingle_hashes(split_words(texts), SHINGLE_WORDS))
+    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return np.repeat(text, count), mix(np.repeat(shingle, count) + nth.astype(np.uint64))
+
+
 def similarities(a: pa.Array, b: pa.Array) -> np.ndarray:
     """Shared shingles over all shingles, repeats counted, row by row."""
-    codes, sizes = [], []
-    for texts in (a, b):
-        text, shingle = shingle_hashes(split_words(texts), SHINGLE_WORDS)
-        sizes.append(np.bincount(text, minlength=len(a)))
-        text, shingle, count = _counted(text, shingle)
-        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        text, shingle = np.repeat(text, count), np.repeat(shingle, count)
-        codes.append((text, mix(mix(shingle + nth.astype(np.uint64)) + text.astype(np.uint64))))
-    shared = np.bincount(codes[0][0][np.isin(codes[0][1], codes[1][1])], minlength=len(a))
-    return shared / np.maximum(sizes[0] + sizes[1] - shared, 1)
+    (text, ours), (other, theirs) = _numbered(a), _numbered(b)
+    ours, theirs = mix(ours + text.astype(np.uint64)), mix(theirs + other.astype(np.uint64))
+    shared = np.bincount(text[np.isin(ours, theirs)], minlength=len(a))
+    return shared / np.maximum(np.bincount(text, minlength=len(a)) + np.bincount(other, minlength=len(a)) - shared, 1)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -143,6 +155,92 @@ def _across(texts: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.greatest("key", "leader.key").alias("a"), F.least("key", "leader.key").alias("b")).distinct()
 
 
+def _emit_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in text_slices(batch, "body"):
+            cell = (_numbered(whole_texts(part.column("body")))[1] >> np.uint64(64 - _CELL_BITS)).astype(np.uint32)
+            if len(cell):
+                yield packed(list(dealt((cell >> (_CELL_BITS - _CELL_GROUP_BITS)).astype(np.int64), cell)))
+
+
+def _cell_counts(group: pa.Table) -> pa.Table:
+    cell = np.frombuffer(b"".join(group.column("entries").to_pylist()), np.uint32)
+    size = 1 << (_CELL_BITS - _CELL_GROUP_BITS)
+    counts = np.minimum(np.bincount(cell & (size - 1), minlength=size), 65535).astype(np.uint16)
+    return pa.Table.from_batches([packed([(group.column("part")[0].as_py(), counts.tobytes())])])
+
+
+def _emit_rare(counts, parts: int, threshold: float):
+    """The rarest shingles of each text: so many that a similar text must have
+    one of them among its own. Those of a single text are left out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "body"):
+                text, code = _numbered(whole_texts(part.column("body")))
+                common = counts.value[(code >> np.uint64(64 - _CELL_BITS)).astype(np.int64)]
+                order = np.lexsort((code, common, text))
+                text, code, common = text[order], code[order], common[order]
+                size = np.bincount(text, minlength=part.num_rows)
+                place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
+                rare = np.flatnonzero((place <= (size - np.ceil(threshold * size - _ROUNDING))[text]) & (common > 1))
+                if len(rare):
+                    text, out = text[rare], np.empty(len(rare), _RARE)
+                    out["code"], out["size"], out["place"] = code[rare], size[text], place[rare]
+                    out["key"] = np.frombuffer(b"".join(part.column("key").to_pylist()), "S16")[text]
+                    out["root"] = part.column("root").to_numpy(zero_copy_only=False)[text]
+                    yield packed(list(dealt((out["code"] % np.uint64(parts)).astype(np.int64), out)))
+
+    return run
+
+
+def _pairs_in_reach(threshold: float):
+    """Pairs of texts of different classes that share a rare shingle and have
+    enough shingles from there on."""
+
+    def run(group: pa.Table) -> pa.Table:
+        rare = np.frombuffer(b"".join(group.column("entries").to_pylist()), _RARE)
+        rare = rare[np.lexsort((rare["size"], rare["code"]))]
+        names, text = np.unique(rare["key"], return_inverse=True)
+        size, left, root = rare["size"].copy(), rare["size"] - rare["place"], rare["root"].copy()
+        turn = np.cumsum(np.concatenate([[False], rare["code"][1:] != rare["code"][:-1]])) << 40
+        # each is paired with those before it that have its shingle and are long enough
+        low = np.searchsorted(turn + size, turn + np.ceil(threshold * size - _ROUNDING).astype(np.int64))
+        count = np.arange(len(rare)) - low
+        total, found, begin = np.concatenate([[0], np.cumsum(count)]), [np.zeros(0, np.int64)], 0
+        while begin < len(rare):
+            end = max(begin + 1, int(np.searchsorted(total, total[begin] + BLOCK_PAIRS, "right")) - 1)
+            n = count[begin:end]
+            a = np.repeat(np.arange(begin, end), n)
+            b = np.arange(len(a)) + np.repeat(low[begin:end] - (total[begin:end] - total[begin]), n)
+            near = (root[a] != root[b]) & (np.minimum(left[a], left[b]) >= threshold / (1 + threshold) * (size[a] + size[b]) - _ROUNDING)
+            a, b = text[a[near]], text[b[near]]
+            found.append(np.unique(np.maximum(a, b) * len(names) + np.minimum(a, b)))
+            begin = end
+        raw, pairs = names.tobytes(), np.unique(np.concatenate(found))
+        keys = lambda numbers: pa.array([raw[16 * i : 16 * i + 16] for i in numbers.tolist()], pa.binary())
+        return pa.table({"a": keys(pairs // len(names)), "b": keys(pairs % len(names))})
+
+    return run
+
+
+def _remaining(texts: DataFrame, roots: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) that can be similar enough and share no class, among the
+    texts with a band that holds several classes."""
+    placed = texts.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.xxhash64(F.coalesce("root", "key")))
+    rows = placed.select("key", "root", F.explode("bands").alias("band"))
+    mixed = rows.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    open_ = rows.join(mixed.select("band"), "band").select("key", "root").distinct()
+    open_ = materialize(bodies.select("key", "body").join(open_, "key"), "open")
+    parts = int(open_.agg(F.coalesce(F.sum(F.octet_length("body")), F.lit(0))).first()[0] // BLOCK_BYTES) + 1
+    entries = "part int, entries binary"
+    counts, piece = np.zeros(1 << _CELL_BITS, np.uint16), 1 << (_CELL_BITS - _CELL_GROUP_BITS)
+    for row in open_.select("body").mapInArrow(_emit_cells, entries).groupBy("part").applyInArrow(_cell_counts, entries).toLocalIterator():
+        counts[row.part * piece : (row.part + 1) * piece] = np.frombuffer(row["entries"], np.uint16)
+    rare = open_.mapInArrow(_emit_rare(texts.sparkSession.sparkContext.broadcast(counts), parts, threshold), entries)
+    return rare.groupBy("part").applyInArrow(_pairs_in_reach(threshold), "a binary, b binary").distinct()
+
+
 def _likely(docs: DataFrame, keys: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     """Rows of ``docs`` whose ``key`` may be among ``keys``: all that are, and
     few others while the keys are fewer than ``bits``. What is broadcast is a
@@ -191,6 +289,9 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, text: str
     while not (found := materialize(_verified(_across(compared, roots, turn), bodies, threshold), "near")).isEmpty():
         links, turn = links.unionByName(found), turn + 1
         roots = connected(links)
+    found = materialize(_verified(_remaining(compared, roots, bodies, threshold), bodies, threshold), "near")
+    if not found.isEmpty():
+        roots = connected(links.unionByName(found))
     members = texts.select("key", "first_id").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     members = materialize(members, "members")
     return members.join(members.groupBy("root").agg(F.min("first_id").alias("class_id")), "root").select("key", "root", "first_id", "class_id")

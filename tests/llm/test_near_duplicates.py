@@ -96,6 +96,16 @@ def test_copies_that_are_near_their_original_only(documents):
     assert {r.first_id: r.class_id for r in duplicate_classes(documents(rows)).collect()} == want
 
 
+def test_near_pairs_inside_a_large_boilerplate_family(documents):
+    rng = random.Random(5)
+    boilerplate = [f"b{i}" for i in range(150)]
+    bodies = [boilerplate + [f"w{rng.randrange(10**6)}" for _ in range(30)] for _ in range(600)]
+    rows = [(i, " ".join(words)) for i, words in enumerate(bodies)]
+    rows += [(1000 + i, " ".join(bodies[i][:-3] + ["x", "y", f"z{i}"])) for i in range(0, 600, 50)]
+    assert jaccard(rows[0][1], rows[1][1]) < 0.8 <= jaccard(rows[0][1], rows[600][1])
+    assert {r.first_id: r.class_id for r in duplicate_classes(documents(rows)).collect()} == {i: i % 1000 for i, _ in rows}
+
+
 def test_repeated_rows_leave_one_and_empty_tables_none(documents):
     kept = drop_near_duplicates(documents([(5, "a b c d e f")] * 7 + [(5, "other words"), (6, "other words")]))
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(5, "a b c d e f"), (5, "other words")]
