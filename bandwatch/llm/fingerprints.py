@@ -1,9 +1,10 @@
 """Document fingerprints by consistent weighted sampling, in SQL functions.
 
-Terms are runs of three words, weighted by how often they occur. Each sample
-draws gamma-distributed numbers for every term from hashes of the term alone,
-so the same term and weight win in any two documents that share them: the
-share of equal samples estimates the generalised Jaccard similarity.
+Terms are runs of three words, weighted by how often they occur. A term of
+weight n has the levels 1 to n, and each sample is the (term, level) pair with
+the least hash in the whole text. So pairs are drawn evenly by weight, and the
+same one wins in any two documents that share it: the share of equal samples
+estimates the generalised Jaccard similarity.
 """
 
 from __future__ import annotations
@@ -13,8 +14,7 @@ from pyspark.sql import functions as F
 
 from bandwatch.llm.tables import read_table
 
-CLASSES = 8
-DRAWS = 8
+SAMPLES = 64
 RANGE_BYTES = 1 << 20
 MOST_RANGES = 4096
 
@@ -31,55 +31,27 @@ def _terms(texts: DataFrame, key: list[str], text: str) -> DataFrame:
     return runs.select(*key, F.xxhash64("_run").alias("_term"))
 
 
-def _sample(term: Column, log_weight: Column, draw: int) -> Column:
-    """One draw for a weighted term: its rank in the upper 31 bits, the sampled
-    (term, level) pair in the lower 32.
-
-    With r and c from Gamma(2, 1) and b uniform, the level is
-    t = floor(ln(weight) / r + b) and the rank ln(c) - r (t - b + 1).
-    """
-    first, second = F.xxhash64(term, F.lit(2 * draw)), F.xxhash64(term, F.lit(2 * draw + 1))
-    bits = lambda x, skip, n: F.shiftrightunsigned(x, skip).bitwiseAND(F.lit((1 << n) - 1))
-    uniform = lambda x, skip: (bits(x, skip, 26) + 0.5) / float(1 << 26)
-    r = -F.log(uniform(first, 0) * uniform(first, 26))
-    c = -F.log(uniform(second, 0) * uniform(second, 26))
-    b = (bits(second, 52, 12) + 0.5) / float(1 << 12)
-    level = F.floor(log_weight / r + b)
-    rank = F.log(c) - r * (level - b + 1)
-    placed = F.least(F.greatest((rank + 100) * float(1 << 23), F.lit(0.0)), F.lit(float((1 << 31) - 1))).cast("long")
-    return F.shiftleft(placed, 32).bitwiseOR(F.shiftright(term, 8).bitwiseXOR(level * 40503).bitwiseAND(F.lit((1 << 32) - 1)))
-
-
-def signatures(texts: DataFrame, key: list[str], text: str = "text", classes: int = CLASSES, draws: int = DRAWS) -> DataFrame:
-    """``key`` and an array of ``classes * draws`` sampled pairs for every text
-    with a word.
-
-    Terms fall into classes by their hash, and every class is sampled ``draws``
-    times, so a term costs ``draws`` evaluations however long the signature is.
-    Classes without a term have null samples. If ``texts`` is already
-    partitioned by some of the key's columns, nothing is shuffled.
+def signatures(texts: DataFrame, key: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
+    """``key`` and an array of ``samples`` sampled pairs, as 32 bits each, for
+    every text with a word. If ``texts`` is already partitioned by some of the
+    key's columns, nothing is shuffled.
     """
-    weighted = _terms(texts, key, text).groupBy(*key, "_term").agg(F.log(F.count("*").cast("double")).alias("_log"))
-    weighted = weighted.withColumn("_class", F.pmod("_term", F.lit(classes)).cast("int"))
-    least = weighted.groupBy(*key, "_class").agg(*(F.min(_sample(F.col("_term"), F.col("_log"), k)).alias(f"_s{k}") for k in range(draws)))
-    pairs = F.array(*(F.col(f"_s{k}").bitwiseAND(F.lit((1 << 32) - 1)) for k in range(draws)))
-    found = least.groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("_class", pairs))).alias("_found"))
-    none = F.array(*[F.lit(None).cast("long")] * draws)
-    return found.select(*key, F.flatten(F.array(*(F.coalesce(F.try_element_at("_found", F.lit(c)), none) for c in range(classes)))).alias("signature"))
+    weighted = _terms(texts, key, text).groupBy(*key, "_term").agg(F.count("*").alias("_weight"))
+    levels = weighted.select(*key, "_term", F.explode(F.sequence(F.lit(1).cast("long"), "_weight")).alias("_level"))
+    pairs = levels.select(*key, F.xxhash64("_term", "_level").alias("_pair"))
+    least = pairs.groupBy(*key).agg(*(F.min(F.xxhash64("_pair", F.lit(k))).alias(f"_s{k}") for k in range(samples)))
+    return least.select(*key, F.array(*(F.col(f"_s{k}").bitwiseAND(F.lit((1 << 32) - 1)) for k in range(samples))).alias("signature"))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of equal samples among the classes that either text has; 1 for two
-    wordless texts, 0 if only one is."""
-    both = F.arrays_zip(a.alias("a"), b.alias("b"))
-    equal = F.size(F.filter(both, lambda x: x.a == x.b)) / F.size(F.filter(both, lambda x: x.a.isNotNull() | x.b.isNotNull()))
+    """Share of equal samples; 1 for two wordless texts, 0 if only one is."""
+    equal = F.size(F.filter(F.arrays_zip(a.alias("a"), b.alias("b")), lambda x: x.a == x.b)) / F.size(a)
     return F.when(a.isNull() | b.isNull(), (a.isNull() & b.isNull()).cast("double")).otherwise(equal)
 
 
 def as_text(signature: Column) -> Column:
-    """Eight hexadecimal digits per sample, dashes for an empty class; nothing
-    for a wordless text."""
-    return F.coalesce(F.array_join(F.transform(signature, lambda x: F.coalesce(F.lpad(F.hex(x), 8, "0"), F.lit("-" * 8))), ""), F.lit(""))
+    """Eight hexadecimal digits per sample; nothing for a wordless text."""
+    return F.coalesce(F.array_join(F.transform(signature, lambda x: F.lpad(F.hex(x), 8, "0")), ""), F.lit(""))
 
 
 def with_successor(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -32,6 +32,15 @@ def test_equal_samples_estimate_the_weighted_similarity(spark):
     assert max(map(abs, errors)) < 0.3
 
 
+def test_terms_count_by_their_weight(spark):
+    own = lambda side, i: " ".join(f"{side}{i}x{k}" for k in range(80))
+    pairs = [(i, f"w{i} " * 1000 + own("a", i), f"w{i} " * 1000 + own("b", i)) for i in range(40)]
+    table = spark.createDataFrame(pairs, "id int, a string, b string")
+    sign = lambda c: signatures(table, ["id"], c).withColumnRenamed("signature", f"s{c}")
+    near = [r.near for r in sign("a").join(sign("b"), "id").select(likeness(F.col("sa"), F.col("sb")).alias("near")).collect()]
+    assert len(near) == 40 and abs(sum(near) / 40 - jaccard(*pairs[0][1:])) < 0.03
+
+
 def test_documents_and_their_edited_texts(spark, documents, scratch):
     rng = random.Random(2)
     rows = [(i * 37 % 1000, " ".join(rng.choices(["aé", "b", "cc", "ddd"], k=rng.randint(0, 40)))) for i in range(300)]
