@@ -23,12 +23,12 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bandwatch.operators import audits, evaluate as ev, merge, ranking, trends
+from bandwatch.operators import audits, coins, evaluate as ev, history, merge, ranking, trends
 from bandwatch.operators.conform import daily_key, quote_rejects as reject_quotes
 from bandwatch.operators.conform import stage_batch as conform_quotes
 from bandwatch.operators.conform import with_reject_reason
 from bandwatch.operators.dedup import latest_per_key as last_fetch_wins
-from bandwatch.plans import alerting, load
+from bandwatch.plans import alerting, derived, load
 from bandwatch.plans.storage import materialize, new_work_dir
 from bandwatch.sources import pages as page_source
 from bandwatch.sources import rules as rule_source
@@ -307,3 +307,45 @@ def rebuild_day(spark: SparkSession, tables: str, run_date: dt.date | None = Non
     day = run_date or last_run_date(pages)
     work = new_work_dir(spark, "rebuild-day")
     return load.rebuild_day(spark, pages, f"{work}/table", day, f"{work}/stage")
+
+
+# Tables derived from the history and from all landed quotes.
+
+def missed_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Days that a ticker's stored series lacks."""
+    return history.missed_days(_history(spark, tables))
+
+
+def change_check(spark: SparkSession, tables: str) -> DataFrame:
+    """The provider's 24-hour change beside the change of the stored prices."""
+    return history.change_check(_history(spark, tables))
+
+
+def market_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily index of the ten largest coins."""
+    return history.market_index(_history(spark, tables))
+
+
+def repair_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored history with one row per daily key; the rest is in quarantine."""
+    work = new_work_dir(spark, "repair-history")
+    return derived.repair_history(_history(spark, tables), f"{work}/snapshots", f"{work}/quarantine")
+
+
+def coin_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Register of each coin's tickers, names and logos over time."""
+    width = coins.fetch_width(_pages(spark, tables))
+    return derived.replace_table(coins.coin_versions(_records(spark, tables), width), f"{new_work_dir(spark, 'coin-versions')}/register")
+
+
+def daily_bars(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily open, high, low and close of every coin, at full precision."""
+    quotes = _checkable(spark, tables).withColumn("exact_price", F.col("current_price"))
+    bars = coins.daily_bars(conform_quotes(quotes, carry=("exact_price",)))
+    return derived.replace_table(bars, f"{new_work_dir(spark, 'daily-bars')}/bars", "quote_date")
+
+
+def ticker_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Price trend and volatility per ticker and day, stored by ticker."""
+    path = f"{new_work_dir(spark, 'ticker-history')}/tickers"
+    return derived.replace_ticker_table(spark, history.ticker_trends(_history(spark, tables)), "ticker_history", path)

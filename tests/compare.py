@@ -24,9 +24,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, decimal.Decimal):
-        return float(v)
+        return str(v)
     if isinstance(v, float):
-        return round(v, 9)
+        return float(f"{v:.10g}")
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
