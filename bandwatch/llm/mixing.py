@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bandwatch.llm.tables import read_table
+from bandwatch.llm.tables import all_but, read_table
 from bandwatch.plans.storage import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -142,8 +142,8 @@ def mix_sources(
     key = F.when(F.col(source).isNotNull(), F.concat(F.lit("="), F.col(source))).otherwise(F.lit(""))
     size = F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     ticket = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)).bitwiseAND(F.lit((1 << 63) - 1))
-    docs = docs.withColumn(into, F.struct(key.alias("source_key"), size.alias("size"), ticket.alias("ticket")))
-    tickets = materialize(docs.select(f"{into}.*"), "tickets")
+    docs = docs.select(all_but(docs, into).alias("_doc"), F.struct(key.alias("source_key"), size.alias("size"), ticket.alias("ticket")).alias("_own"))
+    tickets = materialize(docs.select("_own.*"), "tickets")
     lengths = materialize(tickets.groupBy("source_key", "size").agg(F.count("*").alias("n")), "lengths")
     sources = lengths.groupBy("source_key").agg(F.sum(F.col("n") * F.col("size")).alias("source_size"))
     sources = numbered(sources, F.col("source_key") == "", F.col("source_key"))
@@ -153,11 +153,11 @@ def mix_sources(
     plan = materialize(plan.groupBy("source_key").applyInPandas(_fit_source, PLAN), "plan")
     plan = plan.join(_last_tickets(tickets, plan), ["source_key", "size"], "left").join(shares, "source_key")
     plan = materialize(plan.select(F.col("source_key").alias("_key"), F.col("size").alias("_size"), F.struct("source_size", "target", "copies", "extra", "n", "last_ticket").alias("_plan")), "plan")
-    own, rule = F.col(into), F.col("_plan")
+    own, rule = F.col("_own"), F.col("_plan")
     taken = (rule.extra > 0) & ((rule.extra >= rule.n) | (own.ticket <= rule.last_ticket))
     result = F.struct(own["size"].alias("size"), rule.source_size.alias("source_size"), rule.target.alias("target"), (rule.copies + F.coalesce(taken, F.lit(False)).cast("int")).alias("copies"))
     joined = docs.join(plan, (own.source_key == F.col("_key")) & (own["size"] == F.col("_size")))
-    return joined.withColumn(into, result).drop("_key", "_size", "_plan")
+    return joined.select("_doc.*", result.alias(into))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,12 @@ done after one point, since later ones can't be the earliest any more.
 
 Texts that agree on a band of slots are candidates. They are compared with the
 band's leaders, not with each other, and a pair counts only after an exact
-comparison of both multisets. Linked texts form classes. Where a band holds
-several classes, new leaders are compared with the texts of the other classes,
-until that links no more of them. Of the texts whose bands still hold several
-classes, all pairs of different classes that can be similar enough are then
-compared: similar texts share one of their rarest shingles, and the places of
-the first that they share bound how many more they can have in common.
+comparison of both multisets. Linked texts form classes. Of the texts whose
+bands still hold several classes, all pairs of different classes that can be
+similar enough are then compared: similar texts share one of their rarest
+shingles, and the places of the first that they share bound how many more they
+can have in common. These texts meet in groups by rare shingle. A group tells
+only which of its classes belong together, not every pair.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bandwatch.llm.substrings import dealt, packed
-from bandwatch.llm.tables import add_column, read_table, text_slices, whole_texts
+from bandwatch.llm.tables import add_column, all_but, read_table, text_slices, whole_texts
 from bandwatch.llm.words import mix, shingle_hashes, split_words
 from bandwatch.plans.storage import materialize
 
@@ -35,15 +35,14 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_SLOTS = 4
-#: Leaders of each band that holds several classes, chosen anew for every pass.
-LEADERS = 4
 #: Size of the filter that keeps texts without a candidate out of a shuffle: 8 MB.
 FILTER_BITS = 1 << 26
 #: Shingles are counted in 2^23 cells, dealt into 64 groups: 16 MB.
 _CELL_BITS, _CELL_GROUP_BITS = 23, 6
 #: Bytes of text whose rarest shingles are compared in one group, and pairs looked at together.
-BLOCK_BYTES, BLOCK_PAIRS = 4 << 20, 1 << 21
+BLOCK_BYTES, BLOCK_PAIRS = 16 << 20, 1 << 21
 _ROUNDING = 1e-6
+_COMPARED = 1 << 12
 
 _RARE = np.dtype([("code", "u8"), ("key", "S16"), ("root", "i8"), ("size", "i8"), ("place", "i8")])
 
@@ -144,17 +143,6 @@ def _candidates(texts: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("key", "first.key").alias("a"), F.least("key", "first.key").alias("b")).distinct()
 
 
-def _across(texts: DataFrame, roots: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of texts that share a band but no class yet: each text with
-    leaders from the band's other classes. Bands within one class give none."""
-    placed = texts.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    rows = placed.select("key", "root", F.explode("bands").alias("band"))
-    leader = lambda i: F.min(F.struct(F.xxhash64("key", "band", F.lit(LEADERS * turn + i)).alias("order"), "key", "root"))
-    mixed = rows.groupBy("band").agg(F.array(*map(leader, range(LEADERS))).alias("leaders"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    pairs = rows.join(mixed.select("band", "leaders"), "band").select("key", "root", F.explode("leaders").alias("leader")).where("root <> leader.root")
-    return pairs.select(F.greatest("key", "leader.key").alias("a"), F.least("key", "leader.key").alias("b")).distinct()
-
-
 def _emit_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch, "body"):
@@ -195,8 +183,9 @@ def _emit_rare(counts, parts: int, threshold: float):
 
 
 def _pairs_in_reach(threshold: float):
-    """Pairs of texts of different classes that share a rare shingle and have
-    enough shingles from there on."""
+    """For each group its texts (``keys``) and, as places in this list, the pairs
+    of different classes that share a rare shingle and have enough shingles from
+    there on."""
 
     def run(group: pa.Table) -> pa.Table:
         rare = np.frombuffer(b"".join(group.column("entries").to_pylist()), _RARE)
@@ -218,15 +207,72 @@ def _pairs_in_reach(threshold: float):
             found.append(np.unique(np.maximum(a, b) * len(names) + np.minimum(a, b)))
             begin = end
         raw, pairs = names.tobytes(), np.unique(np.concatenate(found))
-        keys = lambda numbers: pa.array([raw[16 * i : 16 * i + 16] for i in numbers.tolist()], pa.binary())
-        return pa.table({"a": keys(pairs // len(names)), "b": keys(pairs % len(names))})
+        used, places = np.unique(np.concatenate([pairs // len(names), pairs % len(names)]), return_inverse=True)
+        keys = [raw[16 * i : 16 * i + 16] for i in used.tolist()]
+        a, b = places[: len(pairs)].astype(np.int32), places[len(pairs) :].astype(np.int32)
+        return pa.table({"part": group.column("part").slice(0, 1), "keys": pa.array([keys], pa.list_(pa.binary())), "a": pa.array([a], pa.list_(pa.int32())), "b": pa.array([b], pa.list_(pa.int32()))})
+
+    return run
+
+
+def _linked_classes(threshold: float):
+    """Links (a, b) that join the classes of a group, at most one per class.
+
+    Each text is compared with one partner at first, then with the next four,
+    sixteen, ...; pairs whose classes were joined meanwhile are left out.
+    """
+
+    def run(reach: pa.Table, texts: pa.Table) -> pa.Table:
+        links: list[tuple[bytes, bytes]] = []
+        if reach.num_rows and texts.num_rows:
+            keys = reach.column("keys")[0].as_py()
+            row = {key: i for i, key in enumerate(texts.column("key").to_pylist())}
+            place = np.array([row[key] for key in keys], np.int64)
+            a, b = (place[reach.column(side).chunk(0).flatten().to_numpy()] for side in "ab")
+            order = np.argsort(a, kind="stable")
+            a, b = a[order], b[order]
+            turn = np.arange(len(a)) - np.searchsorted(a, a)
+            text, code = _numbered(whole_texts(texts.column("body").combine_chunks()))
+            first = np.searchsorted(text, np.arange(texts.num_rows + 1))
+            numbers, code = np.unique(code, return_inverse=True)
+            marked = np.zeros(len(numbers), bool)
+            _, group = np.unique(texts.column("root").to_numpy(), return_inverse=True)
+            low, high = 0, 1
+            while low <= turn.max(initial=-1):
+                now = np.flatnonzero((turn >= low) & (turn < high))
+                for begin in range(0, len(now), _COMPARED):
+                    at = now[begin : begin + _COMPARED]
+                    at = at[group[a[at]] != group[b[at]]]
+                    for i in at[_shares(code, first, a[at], b[at], marked) >= threshold].tolist():
+                        if group[a[i]] != group[b[i]]:
+                            links.append((a[i], b[i]))
+                            group[group == group[b[i]]] = group[a[i]]
+                low, high = high, high + 4 * (high - low)
+            names = texts.column("key").to_pylist()
+            links = [(names[i], names[j]) for i, j in links]
+        return pa.table({"a": pa.array([i for i, _ in links], pa.binary()), "b": pa.array([j for _, j in links], pa.binary())})
 
     return run
 
 
+def _shares(code: np.ndarray, first: np.ndarray, a: np.ndarray, b: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    """Similarity of the texts ``a``, in order, and ``b``, whose shingle numbers
+    are ``code[first[i]:first[i + 1]]``. ``marked`` has a False per number."""
+    parts, cuts = [np.zeros(0)], np.flatnonzero(np.diff(a)) + 1
+    for low, high in zip([0, *cuts], [*cuts, len(a)] if len(a) else []):
+        own, others = code[first[a[low]] : first[a[low] + 1]], b[low:high]
+        size = first[others + 1] - first[others]
+        begins = np.cumsum(size) - size
+        marked[own] = True
+        shared = np.add.reduceat(marked[code[np.arange(size.sum()) + np.repeat(first[others] - begins, size)]].astype(np.int64), begins)
+        marked[own] = False
+        parts.append(shared / (len(own) + size - shared))
+    return np.concatenate(parts)
+
+
 def _remaining(texts: DataFrame, roots: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
-    """All pairs (a, b) that can be similar enough and share no class, among the
-    texts with a band that holds several classes."""
+    """Links (a, b) between the classes that are left, found among all pairs of
+    the texts with a band that holds several classes."""
     placed = texts.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.xxhash64(F.coalesce("root", "key")))
     rows = placed.select("key", "root", F.explode("bands").alias("band"))
     mixed = rows.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
@@ -238,7 +284,9 @@ def _remaining(texts: DataFrame, roots: DataFrame, bodies: DataFrame, threshold:
     for row in open_.select("body").mapInArrow(_emit_cells, entries).groupBy("part").applyInArrow(_cell_counts, entries).toLocalIterator():
         counts[row.part * piece : (row.part + 1) * piece] = np.frombuffer(row["entries"], np.uint16)
     rare = open_.mapInArrow(_emit_rare(texts.sparkSession.sparkContext.broadcast(counts), parts, threshold), entries)
-    return rare.groupBy("part").applyInArrow(_pairs_in_reach(threshold), "a binary, b binary").distinct()
+    reach = materialize(rare.groupBy("part").applyInArrow(_pairs_in_reach(threshold), "part int, keys array<binary>, a array<int>, b array<int>"), "reach")
+    met = reach.select(F.col("part").alias("met_in"), F.explode("keys").alias("key")).join(open_, "key")
+    return reach.groupBy("part").cogroup(met.groupBy("met_in")).applyInArrow(_linked_classes(threshold), "a binary, b binary")
 
 
 def _likely(docs: DataFrame, keys: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
@@ -284,12 +332,9 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, text: str
     involved = materialize(involved, "involved")
     bodies = materialize(_likely(docs.select("key", "body"), involved).join(involved, "key").dropDuplicates(["key"]), "bodies")
     links = materialize(_verified(pairs, bodies, threshold), "near")
-    roots, turn = connected(links), 0
-    compared = materialize(texts.join(involved, "key", "left_semi").select("key", "bands"), "compared")
-    while not (found := materialize(_verified(_across(compared, roots, turn), bodies, threshold), "near")).isEmpty():
-        links, turn = links.unionByName(found), turn + 1
-        roots = connected(links)
-    found = materialize(_verified(_remaining(compared, roots, bodies, threshold), bodies, threshold), "near")
+    roots = connected(links)
+    compared = texts.join(involved, "key", "left_semi").select("key", "bands")
+    found = materialize(_remaining(compared, roots, bodies, threshold), "near")
     if not found.isEmpty():
         roots = connected(links.unionByName(found))
     members = texts.select("key", "first_id").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
@@ -302,10 +347,10 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, text: s
     of rows that repeat this id, one whose text has it."""
     classes = duplicate_classes(docs, threshold, text, doc_id).where(F.col("first_id").eqNullSafe(F.col("class_id")))
     kept = classes.groupBy("root").agg(F.min(F.struct("class_id", "key")).alias("_first")).select(F.col("_first.class_id").alias("_id"), F.col("_first.key").alias("_key"))
-    keyed = docs.withColumn("_digest", F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")))))
-    same_id = F.coalesce(F.col(doc_id) == F.col("_id"), F.col(doc_id).isNull() & F.col("_id").isNull())
-    found = keyed.join(kept, (F.col("_digest") == F.col("_key")) & same_id)
-    return found.dropDuplicates(["_digest"]).select(*docs.columns)
+    digest = F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
+    keyed = docs.select(all_but(docs).alias("_doc"), digest.alias("_digest"), F.col(doc_id).alias("_own_id"))
+    found = keyed.join(kept, (F.col("_digest") == F.col("_key")) & F.col("_own_id").eqNullSafe(F.col("_id")))
+    return found.dropDuplicates(["_digest"]).select("_doc.*")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bandwatch.llm.tables import read_table
+from bandwatch.llm.tables import all_but, read_table
 from bandwatch.plans.storage import materialize
 
 SHARD_BYTES = 32 << 20
@@ -57,8 +57,8 @@ def assign_shards(
     spark = docs.sparkSession
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
     hashed = F.xxhash64(F.col(doc_id), F.col(text)).bitwiseAND(F.lit((1 << _BITS) - 1))
-    docs = docs.withColumn(into, F.struct(hashed.alias("hashed"), size.alias("bytes")))
-    sizes = materialize(docs.select(f"{into}.*"), "sizes")
+    docs = docs.select(all_but(docs, into).alias("_doc"), F.struct(hashed.alias("hashed"), size.alias("bytes")).alias("_own"))
+    sizes = materialize(docs.select("_own.*"), "sizes")
     total = sizes.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     depth = min(_BITS, max(1, -(-total // limit)).bit_length() + _FINER_BITS)
 
@@ -82,14 +82,14 @@ def assign_shards(
     rows = F.when((F.col("bytes") > limit) & (F.col("n") > 1), F.greatest(F.lit(1), F.lit(limit) * F.col("n") / F.col("bytes")).cast("long"))
     deep = materialize(deep.select(F.col("hashed").alias("_hashed"), F.col("depth").alias("_deep"), rows.alias("_rows")), "deep")
 
-    own = F.col(into)
+    own = F.col("_own")
     placed = docs.join(materialize(covered.withColumnRenamed("cell", "_cell"), "cells"), _prefix(own.hashed, depth) == F.col("_cell"), "left")
     if deep.isEmpty():
-        return placed.withColumn(into, _name(own.hashed, F.col("_depth"))).drop("_cell", "_depth")
+        return placed.select("_doc.*", _name(own.hashed, F.col("_depth")).alias(into))
     placed = placed.join(deep, own.hashed == F.col("_hashed"), "left")
     name = _name(own.hashed, F.coalesce("_depth", "_deep"))
     if deep.where(F.col("_rows").isNotNull()).isEmpty():
-        return placed.withColumn(into, name).drop("_cell", "_depth", "_hashed", "_deep", "_rows")
+        return placed.select("_doc.*", name.alias(into))
     return _overflow(placed.withColumn("_name", name), into)
 
 
@@ -105,8 +105,8 @@ def _overflow(placed: DataFrame, into: str) -> DataFrame:
     order = F.row_number().over(Window.partitionBy("_hashed", "_part").orderBy(F.lit(1))) - 1
     repeated = placed.where(F.col("_rows").isNotNull()).withColumn("_order", order)
     part = F.concat_ws("-", "_name", F.col("_part").cast("string"), F.floor(F.col("_order") / F.col("_rows")).cast("string"))
-    both = repeated.withColumn(into, part).drop("_order").unionByName(placed.where(F.col("_rows").isNull()).withColumn(into, F.col("_name")))
-    return both.drop("_cell", "_depth", "_hashed", "_deep", "_rows", "_name", "_part")
+    both = repeated.select("_doc", part.alias("_shard")).unionByName(placed.where(F.col("_rows").isNull()).select("_doc", F.col("_name").alias("_shard")))
+    return both.select("_doc.*", F.col("_shard").alias(into))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -19,6 +20,12 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def all_but(docs: DataFrame, name: str = "") -> Column:
+    """The columns of ``docs`` other than ``name`` as one struct, so that they
+    can't clash with columns added on the way."""
+    return F.struct(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != name.lower()))
+
+
 def whole_texts(column: pa.Array) -> pa.Array:
     """The texts with null as empty text, in one buffer that starts at byte 0."""
     return pa.concat_arrays([pc.fill_null(column.cast(pa.large_string()), "")])
@@ -36,13 +43,14 @@ def text_slices(batch: pa.RecordBatch, text: str, limit: int = SLICE_BYTES) -> I
 
 
 def add_column(
-    docs: DataFrame, name: str, kind: str, start: Callable[[], Callable[[pa.RecordBatch], list | pa.Array]], text: str = "text"
+    docs: DataFrame, name: str, kind: str, start: Callable[[], Callable[[pa.RecordBatch], list | pa.Array]], text: str = "text", slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """``docs`` with column ``name`` of the SQL type ``kind``, filled in tasks.
 
     ``start`` runs once per task and returns the function that turns a batch
-    into the new column's values. A column that already has the name is
-    replaced; all others pass through unchanged. No shuffle.
+    into the new column's values; a batch has about ``slice_bytes`` of text. A
+    column that already has the name is replaced; all others pass through
+    unchanged. No shuffle.
     """
     added = T.StructField(name, T._parse_datatype_string(kind))
     kept = [f for f in docs.schema if f.name.lower() != name.lower()]
@@ -51,7 +59,7 @@ def add_column(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = start()
         for batch in batches:
-            for part in text_slices(batch, text):
+            for part in text_slices(batch, text, slice_bytes):
                 out = values(part)
                 out = out.cast(arrow) if isinstance(out, pa.Array) else pa.array(out, arrow)
                 yield pa.RecordBatch.from_arrays([*(part.column(f.name) for f in kept), out], [*(f.name for f in kept), name])

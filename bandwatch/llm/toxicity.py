@@ -28,10 +28,13 @@ from bandwatch.llm.words import WHITESPACE, split_words
 SAMPLE_TEXTS = 3000
 LANDMARKS = 400
 REJECT_FROM = 0.7
+#: Text scored at once: a task needs some 60 times as much memory.
+SLICE_BYTES = 1 << 20
 
 _DECAY = 0.7
 _STEPS = [(1, 1), (1, 2), (2, 1), (1, 3), (3, 1), (2, 2)]
 _NEGATIVES = 20000
+_BLOCK = 2048
 _SIZE = 32
 
 
@@ -115,8 +118,12 @@ def _fit_svm(x: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1.0)
         inside = y * (x @ w) < 1
         if before is not None and (inside == before).all():
             break
-        own = x[inside] * cost[inside, None]
-        w, before = np.linalg.solve(own.T @ x[inside] + ridge * np.eye(x.shape[1]), own.T @ y[inside]), inside
+        square, target, rows = ridge * np.eye(x.shape[1]), np.zeros(x.shape[1]), np.flatnonzero(inside)
+        for low in range(0, len(rows), _BLOCK):
+            at = rows[low : low + _BLOCK]
+            own = x[at] * cost[at, None]
+            square, target = square + own.T @ x[at], target + own.T @ y[at]
+        w, before = np.linalg.solve(square, target), inside
     return w
 
 
@@ -162,19 +169,26 @@ def train(texts: list[str], toxic: list[int], shares: tuple[float, float], landm
     values, vectors = np.linalg.eigh((base @ base.T).astype(np.float64))
     keep = values > 1e-4
     project = vectors[:, keep] / np.sqrt(values[keep])
-    mapped = lambda ids: np.concatenate([np.zeros((0, keep.sum())), *((_features([keys[i] for i in ids[k : k + 200]]) @ base.T) @ project for k in range(0, len(ids), 200))])
+    width = int(keep.sum())
+
+    def mapped(ids: np.ndarray) -> np.ndarray:
+        out = np.ones((len(ids), width + 1))  # the last column is the bias
+        for low in range(0, len(ids), 200):
+            out[low : low + 200, :width] = (_features([keys[i] for i in ids[low : low + 200]]) @ base.T) @ project
+        return out
 
     negatives = rng.choice(clean, min(len(clean), _NEGATIVES), replace=False)
     best = _best(odds, owner, word)
     positives, weights = np.unique(best[y[filled]], return_counts=True)
     table, bias = np.zeros(_SIZE**3), 0.0
     for _ in range(3):
-        features = np.concatenate([mapped(positives), mapped(negatives)])
-        features = np.hstack([features, np.ones((len(features), 1))])
+        features = mapped(np.concatenate([positives, negatives]))
         sides = np.concatenate([np.ones(len(positives)), -np.ones(len(negatives))])
         cost = np.concatenate([weights * 1.0, np.full(len(negatives), 0.5)])
         w = _fit_svm(features, sides, cost)
-        table, bias = (project @ w[:-1]) @ base, float(w[-1])
+        del features
+        per_landmark, bias = project @ w[:-1], float(w[-1])
+        table = np.concatenate([per_landmark @ base[:, low : low + _BLOCK] for low in range(0, _SIZE**3, _BLOCK)])
         best = _best(unit_scores(x, table, bias), owner, word)
         positives, weights = np.unique(best[y[filled]], return_counts=True)
         hard = np.unique(best[~y[filled]])
@@ -238,7 +252,7 @@ def score_toxicity(docs: DataFrame, model: Model, text: str = "text", into: str
     """``docs`` with the probability that a text is toxic in column ``into``,
     from the whole text alone. Null and wordless texts get a low, equal score."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return add_column(docs, into, "double", lambda: lambda batch: pa.array(shared.value.scores(whole_texts(batch.column(text)))), text)
+    return add_column(docs, into, "double", lambda: lambda batch: pa.array(shared.value.scores(whole_texts(batch.column(text)))), text, SLICE_BYTES)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
