@@ -39,6 +39,7 @@ SAMPLE_ONE_IN, PROPOSED = 16, 2
 #: Size of the bitmap of proposals: 8 MB.
 FILTER_BITS = 1 << 26
 
+_SHARES = (1, 4, 16, 64, 256)
 _STOPS = b".,;:!?\n\x0b\x0c\r"
 _SLICE_BYTES = 2 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -138,8 +139,22 @@ def frequent_phrases(docs: DataFrame, frequent: int = FREQUENT) -> DataFrame:
 
 def _spelled(docs: DataFrame, phrases: DataFrame) -> DataFrame:
     """Language and text of the ``phrases`` of two words or more, with the codes
-    of their language and of both sides of every cut (none: 0)."""
-    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(phrases.where("words > 1")))
+    of their language and of both sides of every cut (none: 0).
+
+    Frequent phrases turn up in a few documents already. So each step looks at
+    four times as many as before, for the phrases still without a text.
+    """
+    wanted, spelled = phrases.where("words > 1"), None
+    share = F.pmod(F.xxhash64("text"), F.lit(_SHARES[-1]))
+    for low, high in zip((0, *_SHARES), _SHARES):
+        missing = wanted if spelled is None else wanted.join(spelled, "phrase", "left_anti")
+        found = materialize(missing.join(_spell(docs.where((share >= low) & (share < high)), _bitmap(missing)), "phrase"), "spelled")
+        spelled = found if spelled is None else spelled.unionByName(found)
+    return spelled
+
+
+def _spell(docs: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
     sides = [f"{side}{k}" for k in range(1, MOST_WORDS) for side in ("left", "right")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +206,7 @@ def collocations(docs: DataFrame, frequent: int = FREQUENT, listed: int = LISTED
     counted = frequent_phrases(docs, frequent)
     counts = materialize(counted.select("phrase", "words", "n"), "phrase-counts")
     size, of = counts.count(), lambda name, as_: counts.select(F.col("phrase").alias(name), F.col("n").alias(as_))
-    phrases = materialize(counts.where("words > 1").join(_spelled(docs, counts), "phrase"), "spelled")
+    phrases = _spelled(docs, counts)
     # A phrase's share in a longer one is greatest in one that is a single word longer.
     parts = F.when(F.col("words") == 3, F.array("left2", "right1")).when(F.col("words") == 4, F.array("left3", "right1"))
     within = phrases.select(F.explode(parts).alias("phrase"), "n").groupBy("phrase").agg(F.max("n").alias("longer"))

@@ -14,6 +14,7 @@ of a few table lookups per letter.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -237,15 +238,26 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[flo
 
 def train_on_labels(docs: DataFrame, labels: DataFrame, usable: Column, sample: int = SAMPLE_TEXTS) -> Model:
     """Train on at most ``sample`` texts of each toxic label among the labels
-    where ``usable``; the choice follows a hash of the id."""
+    where ``usable``; the choice follows a hash of the id. One task trains, so
+    that the driver sees neither texts nor features."""
     rows = labels.where(usable & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
     counts = {r.toxic: r["count"] for r in rows.where(F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect()}
     order = F.xxhash64("doc_id")
     picked = [rows.where(F.col("toxic") == side).orderBy(order, "doc_id").limit(sample) for side in (0, 1)]
     chosen = F.broadcast(picked[0].unionByName(picked[1]).dropDuplicates(["doc_id"]))
-    texts = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id", "text").select("text", "toxic").limit(2 * sample).collect()
+    texts = docs.select("doc_id", "text").join(chosen, "doc_id").orderBy("doc_id", "text").select("text", "toxic").limit(2 * sample)
     shares = tuple(counts.get(side, 0) / max(1, min(sample, counts.get(side, 0))) for side in (0, 1))
-    return train([t or "" for t, _ in texts], [s for _, s in texts], shares)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, toxic = [], []
+        for batch in batches:
+            texts += (t or "" for t in batch.column("text").to_pylist())
+            toxic += batch.column("toxic").to_pylist()
+        model = train(texts, toxic, shares)
+        yield pa.RecordBatch.from_pylist([{"weights": model.table.astype(np.float32).tobytes(), "bias": model.bias, "slope": model.slope, "shift": model.offset}])
+
+    trained = texts.coalesce(1).mapInArrow(run, "weights binary, bias double, slope double, shift double").collect()
+    return Model(np.frombuffer(trained[0].weights, np.float32), *trained[0][1:]) if trained else train([], [], shares)
 
 
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text", into: str = "toxicity") -> DataFrame:
