@@ -20,20 +20,25 @@ KEY_MAP_ARRAY = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 _NUMERIC_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
-def enclosed(text: Column, kind: str) -> Column:
-    """Decode JSON text as a struct of ``all``, an array of ``kind``, and ``end``.
+# Text can only close the enclosing array and go on with keys of its own if it
+# has a bracket, a comma and a quote in a row.
+_FURTHER_KEY = r'\]\s*,\s*"'
 
-    The decoder stops at the end of the first value and ignores what follows.
-    Inside an enclosing object, text after the value either breaks the object,
-    so that ``end`` is not 1, or is a further element of ``all``.
-    """
-    return F.from_json(F.concat(F.lit('{"all":['), text, F.lit('],"end":1}')), f"all array<{kind}>, end int", JSON_OPTIONS)
+
+def _enclosing(text: Column) -> Column:
+    return F.concat(F.lit('{"all":['), text, F.lit('],"end":1}'))
 
 
-def only_value(decoded: Column) -> Column:
-    """The one value of enclosed text; NULL when it is not exactly one valid value."""
-    whole = (decoded["end"] == 1) & (F.size(decoded["all"]) == 1)
-    return F.when(whole, decoded["all"][0])
+def only_value(text: Column, kind: str) -> Column:
+    """Decode JSON text as ``kind``; NULL unless it is exactly one valid value.
+
+    The decoder stops at the end of the first value and ignores what follows.
+    Inside an enclosing object, text after the value breaks the object, is a
+    further element of ``all``, or adds keys to the object.
+    """
+    decoded = F.from_json(_enclosing(text), f"all array<{kind}>, end int", JSON_OPTIONS)
+    own_keys = F.when(text.rlike(_FURTHER_KEY), F.json_object_keys(_enclosing(text)) == F.array(F.lit("all"), F.lit("end"))).otherwise(True)
+    return F.transform(F.array(decoded), lambda d: F.when((d["end"] == 1) & (F.size(d["all"]) == 1) & own_keys, d["all"][0]))[0]
 
 
 def key_map_array(body: Column) -> Column:

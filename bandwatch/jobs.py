@@ -8,7 +8,8 @@ date, a page size) are taken from the data when not given:
 * listing and per-date alert views use the latest stored load date;
 * the upsert reports use the first landed run date, where the new loads
   overlap the stored history;
-* the daily chain jobs use the latest landed run date.
+* the daily chain jobs use the latest landed run date, and the alert pass alone
+  the latest stored load date.
 
 Jobs that write (alert pass, day rebuild) write into a fresh folder under
 the session's shared checkpoint folder and return what they wrote, read
@@ -238,7 +239,7 @@ def ticker_collisions(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_distinct_symbols(spark: SparkSession, tables: str) -> DataFrame:
-    records = page_source.records_to_rows(_spread_pages(spark, tables))
+    records = page_source.checkable_rows(_spread_pages(spark, tables))
     return audits.approx_distinct_symbols(conform_quotes(records))
 
 
@@ -294,10 +295,11 @@ def strict_load(spark: SparkSession, tables: str, run_date: dt.date | None = Non
 
 def alert_pass(spark: SparkSession, tables: str, run_date: dt.date | None = None,
                sender: str = SENDER, recipient: str = RECIPIENT) -> DataFrame:
-    day = run_date or last_run_date(_pages(spark, tables))
+    history = _history(spark, tables)
+    day = run_date or history.select(F.max("inserted_at")).first()[0]
     work = new_work_dir(spark, "alert-pass")
     return alerting.alert_pass(
-        spark, _history(spark, tables), _rules(spark, tables), day, sender, recipient,
+        spark, history, _rules(spark, tables), day, sender, recipient,
         f"{work}/outbox", f"{work}/audit", f"{work}/stage",
     )
 

@@ -15,7 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bandwatch.functions.jsontext import enclosed, key_map_array, only_value
+from bandwatch.functions.jsontext import key_map_array, only_value
 from bandwatch.schemas import MEASURES, QUOTE_SCHEMA, USED_QUOTE_KEYS
 
 # Up to this many copied fetch_seq values are broadcast to split copies from
@@ -82,12 +82,9 @@ def gate(pages: DataFrame) -> DataFrame:
     its number is too large; it is NULL for a page without such digits.
     """
     ok_status = F.coalesce(F.col("status_code") == 200, F.lit(False))
-    decoded = F.when(ok_status, enclosed(F.col("body"), f"array<{QUOTE_SCHEMA.simpleString()}>"))
     objects = F.coalesce(~F.exists("quotes", lambda q: q.isNull()), F.lit(False))
     return (
-        pages.withColumn("_body", decoded)
-        .withColumn("quotes", only_value(F.col("_body")))
-        .drop("_body")
+        pages.withColumn("quotes", F.when(ok_status, only_value(F.col("body"), f"array<{QUOTE_SCHEMA.simpleString()}>")))
         .withColumn("accepted", objects)
         .withColumn(
             "reason",
@@ -100,7 +97,7 @@ def gate(pages: DataFrame) -> DataFrame:
 def _oversized() -> Column:
     """Decodes the measures again, as text: its size is near enough to tell a
     number that did not fit from a missing one."""
-    texts = only_value(enclosed(F.col("body"), f"array<struct<{', '.join(f'{m}: string' for m in MEASURES)}>>"))
+    texts = only_value(F.col("body"), f"array<struct<{', '.join(f'{m}: string' for m in MEASURES)}>>")
     lost = lambda q, text: [q[m].isNull() & F.coalesce(F.abs(text[m].try_cast("double")) >= WIDE_LIMIT, F.lit(False)) for m in MEASURES]
     return F.zip_with("quotes", texts, lambda q, text: reduce(or_, lost(q, text)))
 

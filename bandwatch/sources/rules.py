@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bandwatch.functions.jsontext import JSON_OPTIONS, enclosed, is_numeric_variant_type, only_value
+from bandwatch.functions.jsontext import JSON_OPTIONS, is_numeric_variant_type, only_value
 from bandwatch.schemas import BAND_DECIMAL
 
 _BOUNDS = "struct<min: decimal(38,18), max: decimal(38,18)>"
@@ -47,7 +47,7 @@ def band_checks(alert_rules: DataFrame) -> DataFrame:
     parsed = alert_rules.select(
         "symbol",
         "band",
-        only_value(enclosed(F.col("band"), "struct<min: variant, max: variant>")).alias("_v"),
+        only_value(F.col("band"), "struct<min: variant, max: variant>").alias("_v"),
         F.from_json("band", _BOUNDS, JSON_OPTIONS).alias("_x"),
     )
     is_object = F.col("_v").isNotNull()

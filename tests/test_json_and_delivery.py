@@ -11,8 +11,8 @@ GOOD = '{"id": "a", "symbol": "aa", "current_price": 1.5}'
 
 
 def test_only_valid_arrays_of_objects_are_decoded(spark):
-    accepted = {f"[{GOOD}]": 1, "[]": 0, f" [{GOOD}, {GOOD}] ": 2, '[{"id": "a", "current_price": "text"}]': 1}
-    rejected = [f"[{GOOD}] junk ]", "[] []", f"[{GOOD}]]", f"[{GOOD}],[{GOOD}]", "[{'id': 'a'}]", f"[{GOOD}", GOOD, "junk", "", None, "[1]", "[null]", "5", f"[{GOOD}]]}} ]"]
+    accepted = {f"[{GOOD}]": 1, "[]": 0, '[{"id": "a", "tags": [1], "symbol": "b"}]': 1, f" [{GOOD}, {GOOD}] ": 2, '[{"id": "a", "current_price": "text"}]': 1}
+    rejected = [f"[{GOOD}] junk ]", "[] []", f"[{GOOD}]]", f"[{GOOD}],[{GOOD}]", "[{'id': 'a'}]", f"[{GOOD}", GOOD, "junk", "", None, "[1]", "[null]", "5", f"[{GOOD}]]}} ]", f'[{GOOD}]],"x":[[{GOOD}]', f'[{GOOD}] ] , "all":[[{GOOD}]']
     bodies = [*accepted, *rejected]
     pages = spark.createDataFrame([(i, DAY, "q", 200, b) for i, b in enumerate(bodies)], "fetch_seq long, run_date date, request string, status_code int, body string")
     assert sorted(r.fetch_seq for r in page_rejects(pages).collect()) == list(range(len(accepted), len(bodies)))
@@ -23,7 +23,7 @@ def test_only_valid_arrays_of_objects_are_decoded(spark):
 
 def test_bands_with_text_after_them_or_repeated_keys(spark):
     bands = {
-        '{"min": -1, "max": 2}': None, '{"min": -1, "max": 2} junk': "bad_json", '{"min": -1, "max": 2}, {}': "bad_json", "[1]": "bad_json", "": "bad_json",
+        '{"min": -1, "max": 2}': None, '{"min": -1, "max": 2} junk': "bad_json", '{"min": -1, "max": 2}, {}': "bad_json", "[1]": "bad_json", "": "bad_json", '{"min":-1,"max":2}],"x":[{}': "bad_json",
         '{"note": 1, "note": 2, "max": 2, "min": -1.0e-01}': None, '{"min": "1", "max": 2}': "not_numeric", '{"min": null, "max": 2}': "missing_bound", "{}": "missing_bound",
     }
     got = band_checks(spark.createDataFrame([(b, b) for b in bands], "symbol string, band string")).collect()
