@@ -1,10 +1,12 @@
 """Document fingerprints by consistent weighted sampling, in SQL functions.
 
-Terms are runs of three words, weighted by how often they occur. A term of
-weight n has the levels 1 to n, and each sample is the (term, level) pair with
-the least hash in the whole text. So pairs are drawn evenly by weight, and the
-same one wins in any two documents that share it: the share of equal samples
-estimates the generalised Jaccard similarity.
+Terms are runs of three words, weighted by how often they occur. For each
+sample a term has two gamma variates and a shift, all drawn from its hash, so
+they are the same in every document. They round its weight down to a random
+level and give that level a rank, and the term of the least rank in the whole
+text is the sample. Two documents agree on a sample with a chance equal to
+their generalised Jaccard similarity. The cost follows the number of different
+terms, however often each occurs.
 """
 
 from __future__ import annotations
@@ -14,7 +16,9 @@ from pyspark.sql import functions as F
 
 from bandwatch.llm.tables import read_table
 
-SAMPLES = 64
+# A fingerprint has BLOCKS * BLOCK samples.
+BLOCKS = 16
+BLOCK = 4
 RANGE_BYTES = 1 << 20
 MOST_RANGES = 4096
 
@@ -31,16 +35,60 @@ def _terms(texts: DataFrame, key: list[str], text: str) -> DataFrame:
     return runs.select(*key, F.xxhash64("_run").alias("_term"))
 
 
-def signatures(texts: DataFrame, key: list[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """``key`` and an array of ``samples`` sampled pairs, as 32 bits each, for
-    every text with a word. If ``texts`` is already partitioned by some of the
-    key's columns, nothing is shuffled.
+def _uniform(bits: Column, shift: int, width: int) -> Column:
+    """A number between 0 and 1, both excluded, from ``width`` bits of a hash."""
+    part = F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1))
+    return (part + F.lit(0.5)) * F.lit(2.0**-width)
+
+
+def _variates(k: int) -> list[Column]:
+    """What sample ``k`` of a block draws for a term. A Gamma(2, 1) variate is
+    minus the logarithm of two uniform numbers' product."""
+    first = F.xxhash64("_seed", F.lit(k))
+    second = F.xxhash64(first)
+    return [
+        F.ln(_uniform(first, 0, 32) * _uniform(first, 32, 32)).alias(f"_minus_step_{k}"),
+        (-F.ln(_uniform(second, 0, 21) * _uniform(second, 21, 21))).alias(f"_height_{k}"),
+        _uniform(second, 42, 21).alias(f"_shift_{k}"),
+    ]
+
+
+def _rank(k: int, log_weight: str) -> Column:
+    """Rank, in sample ``k`` of a block, of the level that a term's weight is
+    rounded down to. Equal ranks mean the same term and level."""
+    step, shift = F.col(f"_minus_step_{k}"), F.col(f"_shift_{k}")
+    level = F.floor(shift - F.col(log_weight) / step)
+    return F.col(f"_height_{k}") * F.exp(step * (level + F.lit(1.0) - shift))
+
+
+def signatures(rows: DataFrame, key: list[str], texts: dict[str, str], blocks: int = BLOCKS) -> DataFrame:
+    """``key`` and signatures of one or more texts of each row.
+
+    ``texts`` maps text columns to the names of their signatures: arrays of
+    ``blocks * BLOCK`` sampled levels, as 32 bits each, or NULL for a text
+    without words. Rows without any word are left out. Variates are drawn once
+    for terms that a row's texts share. If ``rows`` is already partitioned by
+    some of the key's columns, nothing is shuffled.
+
+    Samples are drawn a block at a time, which keeps the generated code small
+    enough to be compiled to machine code.
     """
-    weighted = _terms(texts, key, text).groupBy(*key, "_term").agg(F.count("*").alias("_weight"))
-    levels = weighted.select(*key, "_term", F.explode(F.sequence(F.lit(1).cast("long"), "_weight")).alias("_level"))
-    pairs = levels.select(*key, F.xxhash64("_term", "_level").alias("_pair"))
-    least = pairs.groupBy(*key).agg(*(F.min(F.xxhash64("_pair", F.lit(k))).alias(f"_s{k}") for k in range(samples)))
-    return least.select(*key, F.array(*(F.col(f"_s{k}").bitwiseAND(F.lit((1 << 32) - 1)) for k in range(samples))).alias("signature"))
+    weights = [f"_log_weight_{i}" for i in range(len(texts))]
+    each = rows.select(*key, F.posexplode(F.array(*texts)).alias("_which", "_text"))
+    # the logarithm of 0 is NULL, so a text has no ranks for terms it lacks
+    counts = (F.ln(F.count_if(F.col("_which") == i)).alias(w) for i, w in enumerate(weights))
+    weighted = _terms(each, [*key, "_which"], "_text").groupBy(*key, "_term").agg(*counts)
+    dealt = weighted.select(*key, "_term", *weights, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
+    seeded = dealt.select(*key, "_block", *weights, F.xxhash64("_term", "_block").alias("_seed"))
+    drawn = seeded.select(*key, "_block", *weights, *(v for k in range(BLOCK) for v in _variates(k)))
+    least = drawn.groupBy(*key, "_block").agg(*(F.min(_rank(k, w)).alias(f"{w}_{k}") for w in weights for k in range(BLOCK)))
+
+    def signature(w: str) -> Column:
+        samples = F.array(*(F.xxhash64(f"{w}_{k}").bitwiseAND(F.lit((1 << 32) - 1)) for k in range(BLOCK)))
+        part = lambda b: F.max(F.when((F.col("_block") == b) & F.col(f"{w}_0").isNotNull(), samples))
+        return F.concat(*(part(b) for b in range(blocks)))
+
+    return least.groupBy(*key).agg(*(signature(w).alias(name) for w, name in zip(weights, texts.values())))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -87,10 +135,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     cut = F.floor(n / 3).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring("next_text", F.lit(1), cut))
     docs = docs.withColumn("edited", F.when(F.col("copy") == 0, edited))
-    both = docs.select("part", "place", F.explode(F.array(F.struct(F.lit(0).alias("version"), F.col("text")), F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))).alias("t")).select("part", "place", "t.*")
-    signed = signatures(both.where(F.col("text").isNotNull()), ["part", "place", "version"])
-    pick = lambda v: F.max(F.when(F.col("version") == v, F.col("signature")))
-    signed = signed.groupBy("part", "place").agg(pick(0).alias("own"), pick(1).alias("changed"))
+    signed = signatures(docs, ["part", "place"], {"text": "own", "edited": "changed"})
     facts = docs.select("part", "place", "copy", "doc_id", n.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
     joined = facts.join(signed, ["part", "place"], "left")
     following = F.lead("own").over(Window.partitionBy("part").orderBy("place"))

@@ -25,7 +25,7 @@ def test_equal_samples_estimate_the_weighted_similarity(spark):
         b = [w if rng.random() > i / 900 else "z" for w in a] + rng.choices("qrst", k=i)
         pairs.append((i, " ".join(a * (1 + i % 3)), " ".join(b)))
     table = spark.createDataFrame(pairs, "id int, a string, b string").repartition("id")
-    sign = lambda c: signatures(table, ["id"], c).withColumnRenamed("signature", f"s{c}")
+    sign = lambda c: signatures(table, ["id"], {c: f"s{c}"})
     got = {r.id: r.near for r in sign("a").join(sign("b"), "id").select("id", likeness(F.col("sa"), F.col("sb")).alias("near")).collect()}
     errors = [got[i] - jaccard(a, b) for i, a, b in pairs]
     assert abs(sum(errors) / len(errors)) < 0.03
@@ -36,7 +36,7 @@ def test_terms_count_by_their_weight(spark):
     own = lambda side, i: " ".join(f"{side}{i}x{k}" for k in range(80))
     pairs = [(i, f"w{i} " * 1000 + own("a", i), f"w{i} " * 1000 + own("b", i)) for i in range(40)]
     table = spark.createDataFrame(pairs, "id int, a string, b string")
-    sign = lambda c: signatures(table, ["id"], c).withColumnRenamed("signature", f"s{c}")
+    sign = lambda c: signatures(table, ["id"], {c: f"s{c}"})
     near = [r.near for r in sign("a").join(sign("b"), "id").select(likeness(F.col("sa"), F.col("sb")).alias("near")).collect()]
     assert len(near) == 40 and abs(sum(near) / 40 - jaccard(*pairs[0][1:])) < 0.03
 
