@@ -31,6 +31,7 @@ from bandwatch.operators.conform import with_reject_reason
 from bandwatch.operators.dedup import latest_per_key as last_fetch_wins
 from bandwatch.plans import alerting, derived, load
 from bandwatch.plans.storage import materialize, new_work_dir
+from bandwatch.sources import drift
 from bandwatch.sources import pages as page_source
 from bandwatch.sources import rules as rule_source
 from bandwatch.sources.tables import (
@@ -39,6 +40,7 @@ from bandwatch.sources.tables import (
     DRAFT_RULES,
     HISTORY,
     PAGES,
+    TRIAL_PAGES,
     read_alert_rules,
     read_pages,
     read_snapshots,
@@ -130,6 +132,11 @@ def outbox_delivery(spark: SparkSession, tables: str) -> DataFrame:
     return ev.outbox_delivery(evaluate_snapshots(spark, tables), spark.read.parquet(table_path(tables, DELIVERIES)))
 
 
+def overwritten_breaches(spark: SparkSession, tables: str) -> DataFrame:
+    """Breaches that landed quotes showed and a later load of the day overwrote."""
+    return ev.overwritten_breaches(conform_quotes(_checkable(spark, tables)), _rules(spark, tables))
+
+
 def bound_hits(spark: SparkSession, tables: str) -> DataFrame:
     return ev.bound_hits(evaluate_snapshots(spark, tables))
 
@@ -215,6 +222,11 @@ def payload_key_census(spark: SparkSession, tables: str) -> DataFrame:
     return page_source.payload_key_census(page_source.distinct_pages(_pages(spark, tables)))
 
 
+def format_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Days on which a key of the provider's trial pages changed its JSON type."""
+    return drift.format_changes(page_source.distinct_pages(read_pages(spark, table_path(tables, TRIAL_PAGES))))
+
+
 def quote_rejects(spark: SparkSession, tables: str) -> DataFrame:
     return reject_quotes(_checkable(spark, tables))
 
@@ -304,6 +316,18 @@ def alert_pass(spark: SparkSession, tables: str, run_date: dt.date | None = None
     )
 
 
+def unsent_alerts(spark: SparkSession, tables: str, run_date: dt.date | None = None,
+                  sender: str = SENDER, recipient: str = RECIPIENT) -> DataFrame:
+    """The alert pass without messages that were delivered on an earlier day."""
+    history = _history(spark, tables)
+    day = run_date or history.select(F.max("inserted_at")).first()[0]
+    work = new_work_dir(spark, "unsent-alerts")
+    return alerting.alert_pass(
+        spark, history, _rules(spark, tables), day, sender, recipient, f"{work}/outbox", f"{work}/audit", f"{work}/stage",
+        deliveries=spark.read.parquet(table_path(tables, DELIVERIES)),
+    )
+
+
 def rebuild_day(spark: SparkSession, tables: str, run_date: dt.date | None = None) -> DataFrame:
     pages = _pages(spark, tables)
     day = run_date or last_run_date(pages)

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bandwatch.operators.dedup import arrival_order
 from bandwatch.operators.joins import lookup, semi_by_keys
 from bandwatch.operators.ranking import top_per_day
 from bandwatch.sources.rules import band_checks, read_rules
@@ -164,6 +165,28 @@ def rule_changes(snapshots: DataFrame, alert_rules: DataFrame, draft: DataFrame)
     )
 
 
+def overwritten_breaches(staged: DataFrame, alert_rules: DataFrame) -> DataFrame:
+    """Daily keys with a landed quote outside the band whose last landed quote is not.
+
+    ``staged`` holds all conformed quotes. One aggregation finds both the quote
+    that is stored in the end and the breaches it replaced, so a key that every
+    fetch of a day repeats is reduced before the shuffle.
+    """
+    rows = evaluate(staged, alert_rules, extra=("fetch_seq", "market_cap_rank", "coin_id", "pos"))
+    breach = F.col("status").isin(*ALERT_STATUSES)
+    pct = F.when(breach, F.col(PCT))
+    per_key = rows.groupBy("id").agg(
+        F.min_by(F.struct("symbol", "inserted_at", F.col("status").alias("final_status"), F.col(PCT).alias("final_pct")), arrival_order()).alias("_last"),
+        F.count_if(F.col("status") == "below").alias("below"),
+        F.count_if(F.col("status") == "above").alias("above"),
+        F.min(pct).alias("lowest_pct"),
+        F.max(pct).alias("highest_pct"),
+        F.max(F.when(breach, F.col("fetch_seq"))).alias("last_seq"),
+    )
+    lost = F.col("last_seq").isNotNull() & ~F.col("final_status").isin(*ALERT_STATUSES)
+    return per_key.select("id", "_last.*", "below", "above", "lowest_pct", "highest_pct", "last_seq").filter(lost)
+
+
 def outbox_delivery(evaluations: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Run dates and message ids whose numbers of queued messages and of
     successful sends differ.

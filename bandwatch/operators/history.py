@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bandwatch.operators.conform import daily_key
 from bandwatch.schemas import SNAPSHOT_COLUMNS
 
 #: Which of several rows counts: the greatest by these columns, NULL lowest.
@@ -66,6 +67,27 @@ def missed_days(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def filled_days(snapshots: DataFrame, staged: DataFrame) -> DataFrame:
+    """Snapshots for days that a ticker's stored series lacks, from landed quotes.
+
+    ``staged`` holds all conformed quotes. A day between a ticker's first and
+    last stored day is filled by the latest quote of that day, whenever it was
+    landed. Quotes are reduced to one per ticker and day first, and all joins are
+    on equal keys. Days whose daily key is already stored elsewhere stay open.
+    """
+    latest_first = F.struct(
+        (-F.unix_micros(F.col("last_updated").cast("timestamp"))).alias("k0"), (-F.col("fetch_seq")).alias("k1"),
+        F.col("coin_id").isNull().alias("k2"), F.col("coin_id").alias("k3"), F.col("pos").alias("k4"),
+    )
+    values = [c for c in SNAPSHOT_COLUMNS if c not in ("id", "symbol", "inserted_at")]
+    quotes = staged.groupBy("symbol", F.to_date("last_updated").alias("inserted_at")).agg(F.min_by(F.struct(*values), latest_first).alias("_quote"))
+    days = snapshots.filter(F.col("symbol").isNotNull()).select("symbol", "inserted_at")
+    series = days.groupBy("symbol").agg(F.min("inserted_at").alias("_first"), F.max("inserted_at").alias("_last"))
+    inside = quotes.join(series, "symbol").filter((F.col("_first") < F.col("inserted_at")) & (F.col("inserted_at") < F.col("_last")))
+    missing = inside.join(days, ["symbol", "inserted_at"], "left_anti").withColumn("id", daily_key(F.col("symbol"), F.col("inserted_at")))
+    return missing.join(snapshots.select("id"), "id", "left_anti").select("id", "symbol", "inserted_at", "_quote.*").select(*SNAPSHOT_COLUMNS)
+
+
 def change_check(snapshots: DataFrame) -> DataFrame:
     """The provider's 24-hour change beside the change between the stored prices
     of a ticker's day and the day before. Gaps are not bridged."""

@@ -17,6 +17,7 @@ HISTORY = "market_history.parquet"
 ALERT_RULES = "alert_rules.parquet"
 DRAFT_RULES = "alert_rules_draft.parquet"
 DELIVERIES = "delivery_log.parquet"
+TRIAL_PAGES = "trial_pages.parquet"
 
 
 def table_path(folder: str, name: str) -> str:
