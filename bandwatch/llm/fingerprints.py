@@ -83,12 +83,13 @@ def signatures(rows: DataFrame, key: list[str], texts: dict[str, str], blocks: i
     drawn = seeded.select(*key, "_block", *weights, *(v for k in range(BLOCK) for v in _variates(k)))
     least = drawn.groupBy(*key, "_block").agg(*(F.min(_rank(k, w)).alias(f"{w}_{k}") for w in weights for k in range(BLOCK)))
 
-    def signature(w: str) -> Column:
-        samples = F.array(*(F.xxhash64(f"{w}_{k}").bitwiseAND(F.lit((1 << 32) - 1)) for k in range(BLOCK)))
-        part = lambda b: F.max(F.when((F.col("_block") == b) & F.col(f"{w}_0").isNotNull(), samples))
-        return F.concat(*(part(b) for b in range(blocks)))
+    def samples(w: str) -> Column:
+        levels = F.array(*(F.xxhash64(f"{w}_{k}").bitwiseAND(F.lit((1 << 32) - 1)) for k in range(BLOCK)))
+        return F.when(F.col(f"{w}_0").isNotNull(), levels)
 
-    return least.groupBy(*key).agg(*(signature(w).alias(name) for w, name in zip(weights, texts.values())))
+    parts = least.select(*key, F.struct("_block", *(samples(w).alias(w) for w in weights)).alias("_part"))
+    whole = parts.groupBy(*key).agg(F.array_sort(F.collect_list("_part")).alias("_parts"))
+    return whole.select(*key, *(F.flatten(F.col("_parts")[w]).alias(name) for w, name in zip(weights, texts.values())))
 
 
 def likeness(a: Column, b: Column) -> Column:
