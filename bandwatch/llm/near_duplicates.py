@@ -13,8 +13,10 @@ comparison of both multisets. Linked texts form classes. Of the texts whose
 bands still hold several classes, all pairs of different classes that can be
 similar enough are then compared: similar texts share one of their rarest
 shingles, and the places of the first that they share bound how many more they
-can have in common. These texts meet in groups by rare shingle. A group tells
-only which of its classes belong together, not every pair.
+can have in common. Classes connected by such bands are a family, and a family's
+texts meet in one group; a family larger than a group is spread over several by
+rare shingle. A group tells only which of its classes belong together, not every
+pair.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 BAND_SLOTS = 4
-#: Size of the filter that keeps texts without a candidate out of a shuffle: 8 MB.
+#: Size of the filters that keep rows without a partner out of a shuffle: 8 MB.
 FILTER_BITS = 1 << 26
 #: Shingles are counted in 2^23 cells, dealt into 64 groups: 16 MB.
 _CELL_BITS, _CELL_GROUP_BITS = 23, 6
@@ -136,7 +138,9 @@ def connected(links: DataFrame) -> DataFrame:
 def _candidates(texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of texts that share a band: each text with the band's
     leader, the first text by one of two orders, in turn for every other band."""
-    rows = texts.select("key", F.posexplode("bands").alias("number", "band"))
+    rows = texts.select("key", F.posexplode("bands").alias("number", "band")).withColumn("code", F.hash("band"))
+    # most bands are of one text; of these only the codes are shuffled
+    rows = _likely(rows, rows.groupBy("code").count().where("count > 1"), ["code"])
     order = F.xxhash64(F.col("key"), F.col("number") % 2)
     leaders = rows.groupBy("band").agg(F.min(F.struct(order.alias("order"), "key")).alias("first"), F.count("*").alias("n")).where("n > 1")
     pairs = rows.join(leaders, "band").where(F.col("key") != F.col("first.key"))
@@ -174,10 +178,11 @@ def _emit_rare(counts, parts: int, threshold: float):
                 rare = np.flatnonzero((place <= (size - np.ceil(threshold * size - _ROUNDING))[text]) & (common > 1))
                 if len(rare):
                     text, out = text[rare], np.empty(len(rare), _RARE)
-                    out["code"], out["size"], out["place"] = code[rare], size[text], place[rare]
+                    family, home, spread = (part.column(c).to_numpy(zero_copy_only=False)[text].astype(np.uint64) for c in ("family", "home", "spread"))
+                    out["code"], out["size"], out["place"] = mix(code[rare] ^ family), size[text], place[rare]
                     out["key"] = np.frombuffer(b"".join(part.column("key").to_pylist()), "S16")[text]
                     out["root"] = part.column("root").to_numpy(zero_copy_only=False)[text]
-                    yield packed(list(dealt((out["code"] % np.uint64(parts)).astype(np.int64), out)))
+                    yield packed(list(dealt(((home + out["code"] % spread) % np.uint64(parts)).astype(np.int64), out)))
 
     return run
 
@@ -276,29 +281,42 @@ def _remaining(texts: DataFrame, roots: DataFrame, bodies: DataFrame, threshold:
     placed = texts.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.xxhash64(F.coalesce("root", "key")))
     rows = placed.select("key", "root", F.explode("bands").alias("band"))
     mixed = rows.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_ = rows.join(mixed.select("band"), "band").select("key", "root").distinct()
+    met = materialize(rows.join(mixed.select("band", "low"), "band").select("key", "root", "low").distinct(), "mixed")
+    families = connected(met.select(F.col("root").alias("a"), F.col("low").alias("b"))).select(F.col("node").alias("root"), F.col("root").alias("family"))
+    open_ = met.select("key", "root").distinct().join(families, "root", "left").withColumn("family", F.coalesce("family", "root"))
     open_ = materialize(bodies.select("key", "body").join(open_, "key"), "open")
-    parts = int(open_.agg(F.coalesce(F.sum(F.octet_length("body")), F.lit(0))).first()[0] // BLOCK_BYTES) + 1
+    sizes = open_.groupBy("family").agg(F.sum(F.octet_length("body")).alias("bytes"))
+    parts = int(sizes.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0] // BLOCK_BYTES) + 1
+    # at most as many as there are groups
+    large = sizes.where(F.col("bytes") > BLOCK_BYTES).select("family", F.floor(F.col("bytes") / BLOCK_BYTES + 1).alias("spread"))
+    spread = open_.join(F.broadcast(large), "family", "left").withColumn("spread", F.coalesce("spread", F.lit(1).cast("long"))).withColumn("home", F.pmod("family", F.lit(parts)))
     entries = "part int, entries binary"
     counts, piece = np.zeros(1 << _CELL_BITS, np.uint16), 1 << (_CELL_BITS - _CELL_GROUP_BITS)
     for row in open_.select("body").mapInArrow(_emit_cells, entries).groupBy("part").applyInArrow(_cell_counts, entries).toLocalIterator():
         counts[row.part * piece : (row.part + 1) * piece] = np.frombuffer(row["entries"], np.uint16)
-    rare = open_.mapInArrow(_emit_rare(texts.sparkSession.sparkContext.broadcast(counts), parts, threshold), entries)
+    rare = spread.mapInArrow(_emit_rare(texts.sparkSession.sparkContext.broadcast(counts), parts, threshold), entries)
     reach = materialize(rare.groupBy("part").applyInArrow(_pairs_in_reach(threshold), "part int, keys array<binary>, a array<int>, b array<int>"), "reach")
-    met = reach.select(F.col("part").alias("met_in"), F.explode("keys").alias("key")).join(open_, "key")
-    return reach.groupBy("part").cogroup(met.groupBy("met_in")).applyInArrow(_linked_classes(threshold), "a binary, b binary")
+    compared = reach.select(F.col("part").alias("met_in"), F.explode("keys").alias("key")).join(open_.select("key", "root", "body"), "key")
+    return reach.groupBy("part").cogroup(compared.groupBy("met_in")).applyInArrow(_linked_classes(threshold), "a binary, b binary")
 
 
-def _likely(docs: DataFrame, keys: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
-    """Rows of ``docs`` whose ``key`` may be among ``keys``: all that are, and
-    few others while the keys are fewer than ``bits``. What is broadcast is a
-    bitmap of that size, whatever the number of keys."""
-    place = F.pmod(F.xxhash64("key"), F.lit(bits)) + 1
-    maps = keys.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_map"))
+def _marked(rows: DataFrame, others: DataFrame, columns: list[str], into: str, bits: int = FILTER_BITS) -> DataFrame:
+    """``rows`` with a flag ``into``: whether their ``columns`` may be among
+    those of ``others``. It is set for all that are, and for few others while
+    these are fewer than ``bits``. What is broadcast is a bitmap of that size,
+    whatever the number of rows."""
+    place = F.pmod(F.xxhash64(*columns), F.lit(bits)) + 1
+    maps = others.groupBy(F.bitmap_bucket_number(place).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("_map"))
     bit = F.bitmap_bit_position(place)
     byte = F.conv(F.hex(F.substring("_map", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = docs.join(F.broadcast(maps), F.bitmap_bucket_number(place) == F.col("_bucket"))
-    return found.where(F.call_function("shiftright", byte, (bit % 8).cast("int")).bitwiseAND(F.lit(1)) == 1).drop("_bucket", "_map")
+    found = F.call_function("shiftright", byte, (bit % 8).cast("int")).bitwiseAND(F.lit(1)) == 1
+    met = rows.join(F.broadcast(maps), F.bitmap_bucket_number(place) == F.col("_bucket"), "left")
+    return met.withColumn(into, F.coalesce(found, F.lit(False))).drop("_bucket", "_map")
+
+
+def _likely(rows: DataFrame, others: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows whose ``columns`` may be among those of ``others``."""
+    return _marked(rows, others, columns, "_likely").where("_likely").drop("_likely")
 
 
 def _verified(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
@@ -317,7 +335,7 @@ def _verified(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFram
 def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per distinct text: its digest ``key``, the digest ``root`` that
     its class shares, its smallest id ``first_id`` and that of the class,
-    ``class_id``.
+    ``class_id``; and how many rows of ``docs`` the class has, ``class_rows``.
 
     Equal texts are one text, whatever their length; null counts as empty. Texts
     of fewer than five words are one shingle. Rows without id take part, but
@@ -326,20 +344,22 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, text: str
     body = F.coalesce(F.col(text), F.lit(""))
     docs = docs.select(F.col(doc_id).alias("id"), body.alias("body"), F.unhex(F.md5(body)).alias("key"))
     banded = add_column(docs, "bands", "array<bigint>", lambda: lambda batch: _bands(whole_texts(batch.column("body")), BANDS, BAND_SLOTS), "body")
-    texts = materialize(banded.select("id", "key", "bands").groupBy("key").agg(F.min("id").alias("first_id"), F.first("bands").alias("bands")), "texts")
+    texts = materialize(banded.select("id", "key", "bands").groupBy("key").agg(F.min("id").alias("first_id"), F.first("bands").alias("bands"), F.count("*").alias("copies")), "texts")
     pairs = materialize(_candidates(texts), "candidates")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    involved = materialize(involved, "involved")
-    bodies = materialize(_likely(docs.select("key", "body"), involved).join(involved, "key").dropDuplicates(["key"]), "bodies")
+    involved = materialize(texts.join(involved, "key", "left_semi").select("key", F.col("first_id").alias("id"), "bands"), "involved")
+    # one of the rows that have a text is enough
+    bodies = _likely(docs, involved, ["key", "id"]).select("key", "body")
+    bodies = materialize(bodies.join(involved.select("key"), "key").dropDuplicates(["key"]), "bodies")
     links = materialize(_verified(pairs, bodies, threshold), "near")
     roots = connected(links)
-    compared = texts.join(involved, "key", "left_semi").select("key", "bands")
-    found = materialize(_remaining(compared, roots, bodies, threshold), "near")
+    found = materialize(_remaining(involved.select("key", "bands"), roots, bodies, threshold), "near")
     if not found.isEmpty():
         roots = connected(links.unionByName(found))
-    members = texts.select("key", "first_id").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    members = texts.select("key", "first_id", "copies").join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     members = materialize(members, "members")
-    return members.join(members.groupBy("root").agg(F.min("first_id").alias("class_id")), "root").select("key", "root", "first_id", "class_id")
+    classes = members.groupBy("root").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_rows"))
+    return members.join(classes, "root").select("key", "root", "first_id", "class_id", "class_rows")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

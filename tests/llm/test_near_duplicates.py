@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
+from bandwatch.llm import near_duplicates
 from bandwatch.llm.near_duplicates import bag_signatures, connected, drop_near_duplicates, duplicate_classes, similarities
 from bandwatch.llm.tables import whole_texts
 
@@ -110,3 +111,23 @@ def test_repeated_rows_leave_one_and_empty_tables_none(documents):
     kept = drop_near_duplicates(documents([(5, "a b c d e f")] * 7 + [(5, "other words"), (6, "other words")]))
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(5, "a b c d e f"), (5, "other words")]
     assert drop_near_duplicates(documents([])).count() == 0
+
+
+def test_a_small_family_is_compared_in_one_group(documents, monkeypatch):
+    written, write = {}, near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 8000)
+    monkeypatch.setattr(near_duplicates, "materialize", lambda df, name: written.setdefault(name, []).append(write(df, name)) or written[name][-1])
+    rng = random.Random(6)
+    rows = []
+    for family in range(40):  # three texts each, all a little less alike than near duplicates
+        base = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+        for copy in range(3):
+            words = list(base)
+            for i in range(3):
+                words[10 + copy * 9 + i * 62] = f"new{rng.randrange(10**6)}"
+            rows.append((len(rows), " ".join(words)))
+    assert 0.7 < jaccard(rows[0][1], rows[1][1]) < 0.8
+    assert all(r.first_id == r.class_id for r in duplicate_classes(documents(rows)).collect())
+    groups = written["reach"][0].collect()
+    keys = [bytes(key) for group in groups for key in group["keys"]]
+    assert len(groups) > 5 and len(keys) > 50 and len(keys) == len(set(keys))
