@@ -365,12 +365,16 @@ def duplicate_classes(docs: DataFrame, threshold: float = SIMILARITY, text: str
 def drop_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with one row of every class: the one with the smallest id, and
     of rows that repeat this id, one whose text has it."""
-    classes = duplicate_classes(docs, threshold, text, doc_id).where(F.col("first_id").eqNullSafe(F.col("class_id")))
-    kept = classes.groupBy("root").agg(F.min(F.struct("class_id", "key")).alias("_first")).select(F.col("_first.class_id").alias("_id"), F.col("_first.key").alias("_key"))
+    classes = materialize(duplicate_classes(docs, threshold, text, doc_id), "classes")
+    first = classes.where(F.col("first_id").eqNullSafe(F.col("class_id"))).groupBy("root").agg(F.min(F.struct("class_id", "key")).alias("_first"))
+    kept = first.select(F.struct(F.col("_first.key").alias("key"), F.col("_first.class_id").alias("id")).alias("_kept"))
     digest = F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
-    keyed = docs.select(all_but(docs).alias("_doc"), digest.alias("_digest"), F.col(doc_id).alias("_own_id"))
-    found = keyed.join(kept, (F.col("_digest") == F.col("_key")) & F.col("_own_id").eqNullSafe(F.col("_id")))
-    return found.dropDuplicates(["_digest"]).select("_doc.*")
+    keyed = docs.select(all_but(docs).alias("_doc"), digest.alias("key"), F.col(doc_id).alias("_id"))
+    # a row that is alone in its class stays where it is, so only the others are shuffled
+    keyed = _marked(keyed, classes.where("class_rows > 1"), ["key"], "_shared")
+    shared = keyed.where("_shared").select("_doc", F.struct("key", F.col("_id").alias("id")).alias("_own"))
+    found = shared.join(kept, F.col("_own") == F.col("_kept")).dropDuplicates(["_own"])
+    return keyed.where("NOT _shared").select("_doc.*").unionByName(found.select("_doc.*"))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

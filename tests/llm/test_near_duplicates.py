@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from bandwatch.llm import near_duplicates
 from bandwatch.llm.near_duplicates import bag_signatures, connected, drop_near_duplicates, duplicate_classes, similarities
@@ -131,3 +132,13 @@ def test_a_small_family_is_compared_in_one_group(documents, monkeypatch):
     groups = written["reach"][0].collect()
     keys = [bytes(key) for group in groups for key in group["keys"]]
     assert len(groups) > 5 and len(keys) > 50 and len(keys) == len(set(keys))
+
+
+def test_rows_without_duplicates_stay_in_their_partition(documents):
+    rng = random.Random(7)
+    rows = [(i, " ".join(f"w{rng.randrange(10**6)}" for _ in range(20))) for i in range(60)]
+    docs = documents(rows + [(100 + i, rows[i][1]) for i in range(5)]).repartitionByRange(4, "doc_id")
+    place = lambda table: {r.doc_id: r.place for r in table.select("doc_id", F.spark_partition_id().alias("place")).collect()}
+    before, after = place(docs), place(drop_near_duplicates(docs))
+    assert sorted(after) == list(range(60)) and len(set(before.values())) == 4
+    assert [after[i] for i in range(5, 60)] == [before[i] for i in range(5, 60)]
