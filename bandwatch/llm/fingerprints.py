@@ -6,7 +6,8 @@ they are the same in every document. They round its weight down to a random
 level and give that level a rank, and the term of the least rank in the whole
 text is the sample. Two documents agree on a sample with a chance equal to
 their generalised Jaccard similarity. The cost follows the number of different
-terms, however often each occurs.
+terms, however often each occurs, and logarithms are taken only for the few
+terms whose rank may be the least.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from bandwatch.llm.tables import read_table
 # A fingerprint has BLOCKS * BLOCK samples.
 BLOCKS = 16
 BLOCK = 4
+# A text's least rank is exponentially distributed with its number of words as the
+# rate. So ranks above REACH / words are not worked out: the least is among them
+# with a chance of exp(-REACH), about 1 in 10^14.
+REACH = 32.0
 RANGE_BYTES = 1 << 20
 MOST_RANGES = 4096
 
@@ -26,13 +31,14 @@ _WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _terms(texts: DataFrame, key: list[str], text: str) -> DataFrame:
-    """``key`` and a hash per run of three words; a text's last runs are shorter."""
+    """``key``, a hash per run of three words and the number of the text's runs,
+    one for each word; a text's last runs are shorter."""
     words = F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))
     # exploding a single array keeps Spark from splitting the text once for each use below
     split = texts.select(*key, F.explode(F.array(words)).alias("_a")).where(F.size("_a") > 0)
     later = lambda n: F.slice("_a", F.lit(n), F.size("_a")).alias(f"_{n}")
-    runs = split.select(*key, F.explode(F.arrays_zip(F.col("_a"), later(2), later(3))).alias("_run"))
-    return runs.select(*key, F.xxhash64("_run").alias("_term"))
+    runs = split.select(*key, F.size("_a").alias("_runs"), F.explode(F.arrays_zip(F.col("_a"), later(2), later(3))).alias("_run"))
+    return runs.select(*key, "_runs", F.xxhash64("_run").alias("_term"))
 
 
 def _uniform(bits: Column, shift: int, width: int) -> Column:
@@ -42,23 +48,32 @@ def _uniform(bits: Column, shift: int, width: int) -> Column:
 
 
 def _variates(k: int) -> list[Column]:
-    """What sample ``k`` of a block draws for a term. A Gamma(2, 1) variate is
-    minus the logarithm of two uniform numbers' product."""
+    """What sample ``k`` of a block draws for a term: a shift, and two products
+    of two uniform numbers. Minus the logarithm of such a product is a
+    Gamma(2, 1) variate."""
     first = F.xxhash64("_seed", F.lit(k))
     second = F.xxhash64(first)
     return [
-        F.ln(_uniform(first, 0, 32) * _uniform(first, 32, 32)).alias(f"_minus_step_{k}"),
-        (-F.ln(_uniform(second, 0, 21) * _uniform(second, 21, 21))).alias(f"_height_{k}"),
+        (_uniform(first, 0, 32) * _uniform(first, 32, 32)).alias(f"_step_{k}"),
+        (_uniform(second, 0, 21) * _uniform(second, 21, 21)).alias(f"_height_{k}"),
         _uniform(second, 42, 21).alias(f"_shift_{k}"),
     ]
 
 
-def _rank(k: int, log_weight: str) -> Column:
+def _rank(k: int) -> Column:
     """Rank, in sample ``k`` of a block, of the level that a term's weight is
-    rounded down to. Equal ranks mean the same term and level."""
-    step, shift = F.col(f"_minus_step_{k}"), F.col(f"_shift_{k}")
-    level = F.floor(shift - F.col(log_weight) / step)
-    return F.col(f"_height_{k}") * F.exp(step * (level + F.lit(1.0) - shift))
+    rounded down to; NULL if it is surely out of reach. Equal ranks mean the
+    same term and level.
+
+    -ln(h) >= 2 * (1 - h) / (1 + h), and the other factor times the weight is at
+    least s, or s ** (1 - shift) >= s / (s + (1 - shift) * (1 - s)) for weight 1.
+    So most terms are ruled out without a logarithm.
+    """
+    one = F.lit(1.0)
+    s, h, shift = F.col(f"_step_{k}"), F.col(f"_height_{k}"), F.col(f"_shift_{k}")
+    near = F.lit(2.0) * (one - h) * s <= F.col("_reach") * (one + h) * (s + (one - F.col("_single") * shift) * (one - s))
+    level = F.when(F.col("_log_weight") > 0, F.floor(shift - F.col("_log_weight") / F.ln(s))).otherwise(0)
+    return F.when(near, -F.ln(h) * F.exp(F.ln(s) * (level + one - shift))).alias(f"_rank_{k}")
 
 
 def signatures(rows: DataFrame, key: list[str], texts: dict[str, str], blocks: int = BLOCKS) -> DataFrame:
@@ -66,30 +81,36 @@ def signatures(rows: DataFrame, key: list[str], texts: dict[str, str], blocks: i
 
     ``texts`` maps text columns to the names of their signatures: arrays of
     ``blocks * BLOCK`` sampled levels, as 32 bits each, or NULL for a text
-    without words. Rows without any word are left out. Variates are drawn once
-    for terms that a row's texts share. If ``rows`` is already partitioned by
-    some of the key's columns, nothing is shuffled.
+    without words. Rows without any word are left out. Ranks are worked out once
+    for terms that a row's texts share with equal weights. If ``rows`` is already
+    partitioned by some of the key's columns, nothing is shuffled.
 
     Samples are drawn a block at a time, which keeps the generated code small
     enough to be compiled to machine code.
     """
-    weights = [f"_log_weight_{i}" for i in range(len(texts))]
+    which = range(len(texts))
     each = rows.select(*key, F.posexplode(F.array(*texts)).alias("_which", "_text"))
-    # the logarithm of 0 is NULL, so a text has no ranks for terms it lacks
-    counts = (F.ln(F.count_if(F.col("_which") == i)).alias(w) for i, w in enumerate(weights))
-    weighted = _terms(each, [*key, "_which"], "_text").groupBy(*key, "_term").agg(*counts)
-    dealt = weighted.select(*key, "_term", *weights, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
-    seeded = dealt.select(*key, "_block", *weights, F.xxhash64("_term", "_block").alias("_seed"))
-    drawn = seeded.select(*key, "_block", *weights, *(v for k in range(BLOCK) for v in _variates(k)))
-    least = drawn.groupBy(*key, "_block").agg(*(F.min(_rank(k, w)).alias(f"{w}_{k}") for w in weights for k in range(BLOCK)))
-
-    def samples(w: str) -> Column:
-        levels = F.array(*(F.xxhash64(f"{w}_{k}").bitwiseAND(F.lit((1 << 32) - 1)) for k in range(BLOCK)))
-        return F.when(F.col(f"{w}_0").isNotNull(), levels)
-
-    parts = least.select(*key, F.struct("_block", *(samples(w).alias(w) for w in weights)).alias("_part"))
+    counts = [F.count_if(F.col("_which") == i).alias(f"_count_{i}") for i in which]
+    shares = F.max(REACH / F.col("_runs")).alias("_share")
+    terms = _terms(each, [*key, "_which"], "_text").groupBy(*key, "_term").agg(*counts, shares)
+    weights = F.array_distinct(F.array(*(F.col(f"_count_{i}") for i in which)))
+    weighted = terms.select("*", F.explode(weights).alias("_weight")).where("_weight > 0")
+    has = [(F.col(f"_count_{i}") == F.col("_weight")).alias(f"_has_{i}") for i in which]
+    facts = [F.ln("_weight").alias("_log_weight"), (F.col("_weight") == 1).cast("double").alias("_single"), (F.col("_share") * F.col("_weight")).alias("_reach")]
+    dealt = weighted.select(*key, "_term", *has, *facts, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block"))
+    kept = [*key, "_block", *(f"_has_{i}" for i in which)]
+    seeded = dealt.select(*kept, "_log_weight", "_single", "_reach", F.xxhash64("_term", "_block").alias("_seed"))
+    drawn = seeded.select(*kept, "_log_weight", "_single", "_reach", *(v for k in range(BLOCK) for v in _variates(k)))
+    ranked = drawn.select(*kept, *map(_rank, range(BLOCK)))
+    least = ranked.groupBy(*key, "_block").agg(*(F.min(F.when(F.col(f"_has_{i}"), F.col(f"_rank_{k}"))).alias(f"_least_{i}_{k}") for i in which for k in range(BLOCK)))
+
+    def samples(i: int) -> Column:
+        levels = F.array(*(F.xxhash64(f"_least_{i}_{k}").bitwiseAND(F.lit((1 << 32) - 1)) for k in range(BLOCK)))
+        return F.when(F.col(f"_least_{i}_0").isNotNull(), levels).alias(f"_samples_{i}")
+
+    parts = least.select(*key, F.struct("_block", *map(samples, which)).alias("_part"))
     whole = parts.groupBy(*key).agg(F.array_sort(F.collect_list("_part")).alias("_parts"))
-    return whole.select(*key, *(F.flatten(F.col("_parts")[w]).alias(name) for w, name in zip(weights, texts.values())))
+    return whole.select(*key, *(F.flatten(F.col("_parts")[f"_samples_{i}"]).alias(name) for i, name in enumerate(texts.values())))
 
 
 def likeness(a: Column, b: Column) -> Column:

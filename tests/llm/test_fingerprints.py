@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from bandwatch.llm.fingerprints import document_fingerprints, likeness, signatures, with_successor
+from bandwatch.llm.fingerprints import REACH, _rank, _variates, document_fingerprints, likeness, signatures, with_successor
 
 
 def terms(text):
@@ -41,6 +41,21 @@ def test_terms_count_by_their_weight(spark):
     assert len(near) == 40 and abs(sum(near) / 40 - jaccard(*pairs[0][1:])) < 0.03
 
 
+def test_few_ranks_are_worked_out(spark):
+    terms = spark.range(20000).select(F.xxhash64("id").alias("_seed"), F.lit(0.0).alias("_log_weight"), F.lit(1.0).alias("_single"), F.lit(REACH / 1000).alias("_reach"))
+    assert 0 < terms.select("*", *_variates(0)).select(_rank(0)).where("_rank_0 is not null").count() < 2000
+
+
+def test_ranks_left_out_change_no_signature(spark, monkeypatch):
+    rng = random.Random(3)
+    rows = [(i, " ".join(rng.choices("abcdefgh", k=5 * i) + ["x"] * (i % 4 * 50)), " ".join(rng.choices("abcdefgh", k=300))) for i in range(60)]
+    table = spark.createDataFrame(rows, "id int, a string, b string")
+    sign = lambda: {r.id: (r.sa, r.sb) for r in signatures(table, ["id"], {"a": "sa", "b": "sb"}).collect()}
+    got = sign()
+    monkeypatch.setattr("bandwatch.llm.fingerprints.REACH", 1e12)
+    assert len(got) == 60 and got == sign()
+
+
 def test_documents_and_their_edited_texts(spark, documents, scratch):
     rng = random.Random(2)
     rows = [(i * 37 % 1000, " ".join(rng.choices(["aé", "b", "cc", "ddd"], k=rng.randint(0, 40)))) for i in range(300)]
